@@ -41,6 +41,13 @@ def measure_or_default(c: Column | str, header_word: str, default: float = 0.0)
     """
     text = _col(c)
     missing = text.isNull() | is_blank(text) | equals_ignore_case(text, header_word)
-    value = F.when(missing, F.lit(float(default))).otherwise(parse_double_or_fail(text))
-    # The fallback is never taken: it only tells Spark that the column cannot be null.
-    return F.coalesce(value, F.lit(float(default)))
+    message = F.concat(F.lit("Malformed measure: '"), text, F.lit("'"))
+    # Blank text and the header word never parse as numbers, so the parse can go
+    # first and the rarer tests run only on text that is not a number. The last
+    # fallback is never reached: it only tells Spark that the column cannot be null.
+    return F.coalesce(
+        text.try_cast("double"),
+        F.when(missing, F.lit(float(default))),
+        F.raise_error(message).cast("double"),
+        F.lit(float(default)),
+    )

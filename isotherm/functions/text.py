@@ -35,7 +35,9 @@ def split_literal(c: Column | str, sep: str = ",", max_fields: int | None = None
     long one while sparing the work of splitting fields nobody reads.
     """
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(_col(c), f"(?:{quoted})+$", "")
+    text = _col(c)
+    # Only lines that end with the separator pay for the regular expression.
+    stripped = F.when(text.endswith(sep), F.regexp_replace(text, f"(?:{quoted})+$", "")).otherwise(text)
     limit = -1 if max_fields is None else max_fields + 1
     return F.split(stripped, quoted, limit)
 

@@ -21,10 +21,10 @@ def split_fields(lines: DataFrame, names: Sequence[str] = COLUMNS, sep: str = ",
     are empty strings; quotes, spaces and case are kept.
     """
     n = len(names)
-    raw = split_literal(F.col(col), sep, max_fields=n)
-    message = F.concat(F.lit(f"Line has fewer than {n} fields: '"), F.col(col), F.lit("'"))
-    parts = F.when(F.size(raw) >= n, raw).otherwise(F.raise_error(message))
-    return lines.select(parts.alias("_parts")).select(*[F.col("_parts")[i].alias(name) for i, name in enumerate(names)])
+    raw = lines.select(F.col(col).alias("_line"), split_literal(F.col(col), sep, max_fields=n).alias("_raw"))
+    message = F.concat(F.lit(f"Line has fewer than {n} fields: '"), F.col("_line"), F.lit("'"))
+    parts = F.when(F.size("_raw") >= n, F.col("_raw")).otherwise(F.raise_error(message))
+    return raw.select(parts.alias("_parts")).select(*[F.col("_parts")[i].alias(name) for i, name in enumerate(names)])
 
 
 def parse_quoted_fields(

@@ -40,12 +40,16 @@ class MaxTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.value = value
+        # The snapshot this object committed last; a table has one writer at a time.
+        self._committed: tuple[int, str] | None = None
 
     @property
     def _log_path(self) -> str:
         return f"{self.path}/log"
 
     def _latest(self) -> tuple[int, str] | None:
+        if self._committed is not None:
+            return self._committed
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
             rows = log.orderBy(F.desc("version"), F.desc("committed_at")).limit(1).collect()
@@ -89,3 +93,4 @@ class MaxTable:
             [(int(version), snapshot)], "version BIGINT, snapshot STRING"
         ).select("version", "snapshot", F.current_timestamp().alias("committed_at"))
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        self._committed = (int(version), snapshot)
