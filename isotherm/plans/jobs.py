@@ -162,6 +162,18 @@ def max_lenient(spark: SparkSession, input_path: Paths, output_path: str, parts:
     return result
 
 
+def rejected_lines(spark: SparkSession, input_path: Paths) -> DataFrame:
+    """Lines a strict read rejects, with ``file_path``, ``file_name``, ``line_no`` (0-based) and ``value``.
+
+    A line other than its file's first is rejected unless it has exactly seven
+    fields and its measure is empty or a number. One scan of the text; only the
+    rejected lines and one count per file split cross the shuffle.
+    """
+    positioned = read_positioned_lines(spark, input_path)
+    candidates = number_selected_lines(positioned, ~line_accepted(F.col("value"), F.lit(False), READING_SCHEMA))
+    return candidates.where(F.col("line_no") > 0)
+
+
 def max_strict_quarantine(spark: SparkSession, input_path: Paths, output_path: str, quarantine_path: str) -> DataFrame:
     """Strict per-key maximum in which rejected lines are set aside instead of failing the job.
 
@@ -170,10 +182,7 @@ def max_strict_quarantine(spark: SparkSession, input_path: Paths, output_path: s
     JSON lines with ``file_path``, ``file_name``, ``line_no`` and ``value`` to
     ``quarantine_path``. Both folders must not exist yet.
     """
-    positioned = read_positioned_lines(spark, input_path)
-    is_first = F.lit(False)
-    rejected = number_selected_lines(positioned, ~line_accepted(F.col("value"), is_first, READING_SCHEMA))
-    write_json(rejected.where(F.col("line_no") > 0), quarantine_path)
+    write_json(rejected_lines(spark, input_path), quarantine_path)
     accepted = read_csv_checked(spark, input_path, READING_SCHEMA)
     return _write_and_read_json(spark, group_max(accepted, KEYS, MEASURE), output_path, KEYS, MAX_NAME)
 

@@ -80,6 +80,18 @@ FROM judged
 """
 
 
+READING_PROFILE_SQL = """
+SELECT City, Country,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE AverageTemperature IS NULL) AS n_missing,
+       count(*) FILTER (WHERE isnan(AverageTemperature)) AS n_nan,
+       min(dt) AS first_dt, max(dt) AS last_dt,
+       max(AverageTemperature) AS max_AverageTemperature,
+       max(coalesce(AverageTemperature, 0.0)) AS max_zero_filled
+FROM city_readings GROUP BY City, Country
+"""
+
+
 def typed_query_sql() -> dict[str, str]:
     """Reference SQL per query name, for the queries over stored tables."""
     return {
@@ -93,4 +105,5 @@ def typed_query_sql() -> dict[str, str]:
         "group_measures": GROUP_MEASURES_SQL,
         "drop_header_lines": DROP_HEADER_LINES_SQL,
         "strict_line_check": STRICT_LINE_CHECK_SQL,
+        "reading_profile": READING_PROFILE_SQL,
     }

@@ -78,6 +78,25 @@ def max_lenient_typed_text(spark: SparkSession, tables_dir: str, output_path: st
     return nested.select("group", text.alias("group_text"), MAX_COLUMN)
 
 
+def reading_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (City, Country): rows, missing and NaN readings, first and last month, and the two maxima.
+
+    Shows where filling missing readings with 0.0 changes a group's maximum:
+    ``max_AverageTemperature`` ignores missing readings, ``max_zero_filled``
+    counts them as 0.0. One grouped aggregation with partial aggregates.
+    """
+    measure = F.col(MEASURE)
+    return readings(spark, tables_dir).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(measure.isNull()).alias("n_missing"),
+        F.count_if(F.isnan(measure)).alias("n_nan"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.max(measure).alias(MAX_COLUMN),
+        F.max(F.coalesce(measure, F.lit(0.0))).alias("max_zero_filled"),
+    )
+
+
 def group_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of each (City, Country) as the key struct and the bag of member rows."""
     return group_rows(readings(spark, tables_dir), KEYS)
