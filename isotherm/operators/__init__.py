@@ -1,6 +1,14 @@
 """DataFrame-to-DataFrame operators: parsing, typing, partitioning, aggregation, validation."""
 
-from isotherm.operators.aggregate import group_avg, group_max, group_max_nested, group_rows, group_values, preview
+from isotherm.operators.aggregate import (
+    bag_max,
+    group_avg,
+    group_max,
+    group_max_nested,
+    group_rows,
+    group_values,
+    preview,
+)
 from isotherm.operators.compare import differing, side_by_side
 from isotherm.operators.parse import (
     apply_schema,
@@ -18,6 +26,7 @@ from isotherm.operators.validate import check_lines, line_accepted, strict_parse
 
 __all__ = [
     "apply_schema",
+    "bag_max",
     "cast_measure",
     "check_lines",
     "differing",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -92,12 +93,16 @@ def to_records(df: DataFrame, record_type: type = WeatherMeasurement) -> DataFra
     """
     schema = record_schema(record_type)
     by_name = {c.lower(): c for c in df.columns}
-    defaults = {f.name: f.default for f in record_type.__dataclass_fields__.values()}
+    defaults = {f.name: f.default for f in dataclasses.fields(record_type)}
     cols = []
     for f in schema.fields:
         source = by_name.get(f.name.lower())
-        value = F.col(source) if source is not None else F.lit(None)
-        value = value if source is not None and df.schema[source].dataType == f.dataType else strict_cast(value, f.dataType, f.name)
+        if source is None:
+            value = F.lit(None).cast(f.dataType)
+        elif df.schema[source].dataType == f.dataType:
+            value = F.col(source)
+        else:
+            value = strict_cast(F.col(source), f.dataType, f.name)
         if not f.nullable:
             value = F.coalesce(value, F.lit(defaults[f.name]).cast(f.dataType))
         cols.append(value.alias(f.name))
