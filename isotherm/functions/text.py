@@ -56,7 +56,8 @@ def csv_field_count(c: Column | str) -> Column:
     text = _col(c)
     collapsed = F.regexp_replace(text, _QUOTED_FIELD, "$1")
     commas = F.length(collapsed) - F.length(F.replace(collapsed, F.lit(","), F.lit("")))
-    return F.when(text == "", F.lit(0)).otherwise(commas + 1).cast("int")
+    # Written without a conditional so that the collapsed text is computed once per row.
+    return (commas + 1 - (text == "").cast("int")).cast("int")
 
 
 def tuple_text(*cols: Column | str) -> Column:

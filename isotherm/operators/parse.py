@@ -37,7 +37,9 @@ def parse_quoted_fields(
     """
     options = {"sep": sep, "quote": CSV_QUOTING["quote"], "escape": CSV_QUOTING["escape"], "mode": "PERMISSIVE"}
     parsed = F.from_csv(F.col(col), to_ddl(text_schema(names)), options)
-    return lines.select(parsed.alias("_row")).select(*[F.col("_row")[name].alias(name) for name in names])
+    # The parsed row leaves through a generator: a later filter on its fields
+    # then stays above the parse instead of being rewritten to parse the line again.
+    return lines.select(F.inline(F.array(parsed)))
 
 
 def drop_lines_containing(lines: DataFrame, token: str, col: str = "value") -> DataFrame:

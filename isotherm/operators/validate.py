@@ -43,12 +43,21 @@ def check_lines(lines: DataFrame, schema: T.StructType = READING_SCHEMA) -> Data
     of each file is its header. The result keeps the identifying columns and
     adds ``field_count``, ``is_header`` and ``accepted``.
     """
-    is_header = F.col("line_no") == 0
-    return lines.select(
+    n = len(schema.fields)
+    counted = lines.select(
         "line_id",
         "file_name",
         "line_no",
+        "value",
         csv_field_count(F.col("value")).alias("field_count"),
-        is_header.alias("is_header"),
-        F.coalesce(line_accepted(F.col("value"), is_header, schema), F.lit(False)).alias("accepted"),
+        (F.col("line_no") == 0).alias("is_header"),
+    )
+    accepted = ~F.col("is_header") & (F.col("field_count") == n) & strict_parse_ok(F.col("value"), schema)
+    return counted.select(
+        "line_id",
+        "file_name",
+        "line_no",
+        "field_count",
+        "is_header",
+        F.coalesce(accepted, F.lit(False)).alias("accepted"),
     )
