@@ -6,6 +6,7 @@ from isotherm.operators.aggregate import (
     group_max,
     group_max_nested,
     group_rows,
+    group_rows_chunked,
     group_values,
     preview,
 )
@@ -37,6 +38,7 @@ __all__ = [
     "group_max",
     "group_max_nested",
     "group_rows",
+    "group_rows_chunked",
     "group_values",
     "line_accepted",
     "parse_quoted_fields",

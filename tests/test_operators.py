@@ -12,6 +12,7 @@ from isotherm.operators import (
     group_max,
     group_max_nested,
     group_rows,
+    group_rows_chunked,
     group_values,
     project,
     repartition_by_keys,
@@ -78,3 +79,17 @@ def test_partitioning_changes_no_values(spark, text_rows):
     assert sorted(map(tuple, group_max(moved, ["City", "Country"], "AverageTemperature").fillna(-999.0).collect())) == base
     assert spread_output(typed, 5, ["City"]).rdd.getNumPartitions() == 5
     assert project(typed, ["Country", "City"]).columns == ["Country", "City"]
+
+
+def test_chunked_bags_hold_each_group_exactly(spark):
+    # Made-up rows: one hot key with most of the rows, a few small keys.
+    rows = [("hot", "X", float(i)) for i in range(500)] + [(f"k{i}", "Y", float(i)) for i in range(30)]
+    df = spark.createDataFrame(rows, "City STRING, Country STRING, v DOUBLE").repartition(6)
+    chunked = group_rows_chunked(df, ["City", "Country"], max_rows=40).collect()
+    assert max(len(r["rows"]) for r in chunked) <= 40
+    assert sum(1 for r in chunked if r["group"]["City"] == "hot") >= 500 // 40
+    merged = {}
+    for r in chunked:
+        merged.setdefault(tuple(r["group"]), []).extend(tuple(m) for m in r["rows"])
+    whole = {tuple(r["group"]): sorted(tuple(m) for m in r["rows"]) for r in group_rows(df, ["City", "Country"]).collect()}
+    assert {k: sorted(v) for k, v in merged.items()} == whole
