@@ -11,6 +11,8 @@ from isotherm.sinks import MaxTable
 
 SCHEMA = "City STRING, Country STRING, max_AverageTemperature DOUBLE"
 
+# Every batch below is made up for the tests.
+
 
 def rows(table):
     return {(r[0], r[1]): r[2] for r in table.read().collect()}

@@ -37,6 +37,7 @@ def test_policy_on_line(spark, workdir, case, policy):
 
 
 def test_strict_error_leaves_no_output(spark, workdir):
+    # A made-up file whose second data line is deliberately malformed.
     folder = os.path.join(workdir, "in")
     write_file(folder, "one.csv", [HEADER, "d,1.5,u,X,Y,1N,1E", "d,abc,u,X,Y,1N,1E"])
     out = os.path.join(workdir, "out")
@@ -55,6 +56,7 @@ def test_header_only_file(spark, workdir):
 
 
 def test_empty_city_and_doubled_quotes(spark, workdir):
+    # Made-up lines: an empty city, and a city holding doubled quotes and a comma.
     folder = os.path.join(workdir, "in")
     write_file(folder, "one.csv", [HEADER, "d,1.5,u,,Y,1N,1E", 'd,2.5,u,"A ""B"", C",Y,1N,1E'])
     strict = {(r[0], r[1]): r[2] for r in jobs.strict_maxima(spark, folder).collect()}

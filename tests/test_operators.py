@@ -21,6 +21,7 @@ from isotherm.operators import (
 )
 from isotherm.schema import READING_SCHEMA, TEXT_SCHEMA, record_schema
 
+# Made-up readings for the tests.
 ROWS = [
     ("1900-01-01", "1.5", "0.5", "A", "X", "1N", "1E"),
     ("1900-02-01", None, None, "A", "X", "1N", "1E"),

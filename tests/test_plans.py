@@ -45,7 +45,7 @@ def test_typed_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_strict_scan_keeps_every_field_checked(spark, golden):
-    # A ragged line must fail even though only three columns are read.
+    # A made-up ragged line must fail even though only three columns are read.
     bad = os.path.join(os.path.dirname(golden), "bad")
     write_file(bad, "one.csv", [GOLDEN[0], "d,1.5,u,X,Y,1N,1E,extra"])
     with pytest.raises(Exception):

@@ -54,6 +54,7 @@ def test_expressions(spark):
 
 
 def test_line_numbers_across_splits(spark, workdir):
+    # A made-up large file with a bad line every 97 lines, and a small one.
     folder = os.path.join(workdir, "in")
     lines = [HEADER] + [f"1900-01-01,{i}.5,0.5,City{i % 7},Land,1N,1E" if i % 97 else f"bad line {i}" for i in range(1, 3000)]
     write_file(folder, "big.csv", lines)
@@ -71,6 +72,7 @@ def test_line_numbers_across_splits(spark, workdir):
 
 
 def test_quarantine(spark, workdir):
+    # Made-up uploads: the quirky lines above, and a file with one bad measure.
     folder = os.path.join(workdir, "in")
     write_file(folder, "a.csv", [HEADER] + [v for _, v, *_ in LINES[1:]])
     write_file(folder, "b.csv", [HEADER, "1900-01-01,9.5,0.5,A,B,1N,1E", "1900-01-01,x,0.5,A,B,1N,1E"])
