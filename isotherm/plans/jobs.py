@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from isotherm.functions import is_blank, measure_or_default, parse_double_or_fail, parse_double_or_null, split_literal
 from isotherm.operators import (
     check_lines,
     differing,
@@ -28,9 +29,9 @@ from isotherm.operators import (
 )
 from isotherm.operators.validate import line_accepted
 from isotherm.plans import policies
-from isotherm.schema import KEYS, LENIENT_COLUMNS, LENIENT_KEYS, MEASURE, READING_SCHEMA
+from isotherm.schema import COLUMNS, KEYS, LENIENT_COLUMNS, LENIENT_KEYS, MEASURE, READING_SCHEMA, TEXT_SCHEMA, to_ddl
 from isotherm.sinks import read_csv_output, read_json_output, write_csv, write_csv_tuples, write_json
-from isotherm.sources import read_csv_checked, read_positioned_lines
+from isotherm.sources import CSV_QUOTING, read_csv_checked, read_lines, read_positioned_lines
 from isotherm.sources.text import number_selected_lines
 
 Paths = str | Sequence[str]
@@ -41,6 +42,8 @@ AVG_COLUMN = f"avg_{MEASURE}"
 RECORD_MEASURE = "averageTemperature"
 RECORD_KEYS = ("city", "country")
 
+_QUOTED_OPTIONS = {"sep": CSV_QUOTING["sep"], "quote": CSV_QUOTING["quote"], "escape": CSV_QUOTING["escape"], "mode": "PERMISSIVE"}
+
 # Parts the tuple-field CSV output is spread over.
 TUPLE_OUTPUT_PARTS = 5
 
@@ -210,11 +213,8 @@ def preview_avg_zero_fill(spark: SparkSession, input_path: Paths, n: int = 20) -
     return preview(zero_fill_means(spark, input_path), n)
 
 
-def policy_comparison(spark: SparkSession, input_path: Paths) -> DataFrame:
-    """Per-key maxima of the strict, lenient, zero-fill and drop-missing policies, side by side.
-
-    If any policy fails on the input, the whole job fails.
-    """
+def policy_comparison_composed(spark: SparkSession, input_path: Paths) -> DataFrame:
+    """``policy_comparison`` built from the four policy jobs, each reading the input on its own."""
     lenient = lenient_maxima(spark, input_path).select("group.City", "group.Country", F.col(MAX_COLUMN).alias(MAX_NAME))
     results = {
         "max_strict": strict_maxima(spark, input_path),
@@ -225,6 +225,63 @@ def policy_comparison(spark: SparkSession, input_path: Paths) -> DataFrame:
     return side_by_side(results, KEYS, MAX_NAME)
 
 
+def _text_policy_rows(spark: SparkSession, input_path: Paths) -> DataFrame:
+    """Lenient, zero-fill and drop-missing readings of every line from one scan of the text.
+
+    Each line is split at commas once and parsed as CSV once; it yields one
+    ``(_source, City, Country, _value)`` row per policy that keeps it. The
+    lenient reading drops blank lines as the CSV source does.
+    """
+    n = len(COLUMNS)
+    lines = read_lines(spark, input_path).select("value", split_literal(F.col("value"), ",", max_fields=n).alias("_raw"))
+    short = F.concat(F.lit(f"Line has fewer than {n} fields: '"), F.col("value"), F.lit("'"))
+    parsed = F.from_csv(F.col("value"), to_ddl(TEXT_SCHEMA), _QUOTED_OPTIONS)
+    both = lines.select(
+        "value",
+        F.when(F.size("_raw") >= n, F.col("_raw")).otherwise(F.raise_error(short)).alias("_parts"),
+        F.inline(F.array(parsed)),
+    )
+    def reading(source: str, city, country, value):
+        return F.struct(
+            F.lit(source).alias("_source"),
+            city.alias("City"),
+            country.alias("Country"),
+            value.cast("double").alias("_value"),
+        )
+
+    text_measure = F.col(MEASURE)
+    parts = F.col("_parts")
+    zero_fill = reading("max_zero_fill", parts[3], parts[4], measure_or_default(parts[1], MEASURE, 0.0))
+    lenient = F.when(
+        ~is_blank(F.col("value")),
+        reading("max_lenient", F.col("City"), F.col("Country"), parse_double_or_null(text_measure)),
+    )
+    kept = ~F.col("value").contains(MEASURE) & text_measure.isNotNull() & (text_measure != "")
+    drop_missing = F.when(
+        kept, reading("max_drop_missing", F.col("City"), F.col("Country"), parse_double_or_fail(text_measure, MEASURE))
+    )
+    rows = both.select(F.inline(F.array(zero_fill, lenient, drop_missing)))
+    return rows.where(F.col("_source").isNotNull())
+
+
+def policy_comparison(spark: SparkSession, input_path: Paths) -> DataFrame:
+    """Per-key maxima of the strict, lenient, zero-fill and drop-missing policies, side by side.
+
+    The strict policy reads the files with the CSV source; the three others
+    come from one scan of the text lines, split and parsed once per line. All
+    readings then meet in one grouped aggregation, partial per task, which
+    pivots them into one column per policy. If any policy fails on the input,
+    the whole job fails.
+    """
+    strict = policies.strict_readings(spark, input_path).select(
+        F.lit("max_strict").alias("_source"), *KEYS, F.col(MEASURE).alias("_value")
+    )
+    stacked = strict.unionByName(_text_policy_rows(spark, input_path))
+    names = ["max_strict", "max_lenient", "max_zero_fill", "max_drop_missing"]
+    pivoted = [F.max(F.when(F.col("_source") == name, F.col("_value"))).alias(name) for name in names]
+    return stacked.groupBy(*KEYS).agg(*pivoted)
+
+
 def policy_disagreements(spark: SparkSession, input_path: Paths) -> DataFrame:
     """Keys whose strict and zero-fill maxima differ, null differing from a number."""
     results = {"max_strict": strict_maxima(spark, input_path), "max_zero_fill": zero_fill_maxima(spark, input_path)}

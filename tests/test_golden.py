@@ -158,3 +158,10 @@ def test_policy_comparison(spark, golden):
 def test_policy_disagreements(spark, golden):
     keys = {(r["City"], r["Country"]) for r in jobs.policy_disagreements(spark, golden).collect()}
     assert keys == {("Frostby", "Norland"), ("Blankton", "Norland"), ("Port, East", "Sudland"), ('"Port', ' East"'), ("City", "Country")}
+
+
+def test_policy_comparison_matches_composed_jobs(spark, golden, workdir):
+    fused = jobs.policy_comparison(spark, golden)
+    composed = jobs.policy_comparison_composed(spark, golden)
+    assert fused.columns == composed.columns
+    assert sorted(map(tuple, fused.collect()), key=repr) == sorted(map(tuple, composed.collect()), key=repr)

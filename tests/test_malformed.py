@@ -63,3 +63,19 @@ def test_empty_city_and_doubled_quotes(spark, workdir):
     assert strict == {(None, "Y"): 1.5, ('A "B", C', "Y"): 2.5}
     zero = {(r[0], r[1]): r[2] for r in jobs.zero_fill_maxima(spark, folder).collect()}
     assert zero[("", "Y")] == 1.5 and zero[('"A ""B""', ' C"')] == 2.5
+
+
+@pytest.mark.parametrize("case", sorted(MALFORMED))
+def test_policy_comparison_fails_or_agrees(spark, workdir, case):
+    line, expected = MALFORMED[case]
+    folder = os.path.join(workdir, "in")
+    write_file(folder, "one.csv", [HEADER, line])
+    fused = jobs.policy_comparison(spark, folder)
+    if "error" in expected.values():
+        with pytest.raises(Exception):
+            fused.collect()
+        return
+    row = {(r[0], r[1]): r for r in fused.collect()}[("X", "Y")]
+    assert (row.max_strict, row.max_lenient, row.max_zero_fill, row.max_drop_missing) == tuple(
+        expected[p] for p in ("strict", "lenient", "zero_fill", "drop_missing")
+    )
