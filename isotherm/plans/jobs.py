@@ -225,12 +225,17 @@ def policy_comparison_composed(spark: SparkSession, input_path: Paths) -> DataFr
     return side_by_side(results, KEYS, MAX_NAME)
 
 
+_POLICIES = ("max_strict", "max_lenient", "max_zero_fill", "max_drop_missing")
+
+
 def _text_policy_rows(spark: SparkSession, input_path: Paths) -> DataFrame:
     """Lenient, zero-fill and drop-missing readings of every line from one scan of the text.
 
-    Each line is split at commas once and parsed as CSV once; it yields one
-    ``(_source, City, Country, _value)`` row per policy that keeps it. The
-    lenient reading drops blank lines as the CSV source does.
+    Each line is split at commas once and parsed as CSV once. When both give
+    the same key, which holds for every line without quotes, the line yields a
+    single row carrying all three readings; otherwise one row per key. Columns:
+    the keys and one reading column per policy, null where the policy does not
+    keep the line. Blank lines are not lenient readings, as the CSV source skips them.
     """
     n = len(COLUMNS)
     lines = read_lines(spark, input_path).select("value", split_literal(F.col("value"), ",", max_fields=n).alias("_raw"))
@@ -241,27 +246,33 @@ def _text_policy_rows(spark: SparkSession, input_path: Paths) -> DataFrame:
         F.when(F.size("_raw") >= n, F.col("_raw")).otherwise(F.raise_error(short)).alias("_parts"),
         F.inline(F.array(parsed)),
     )
-    def reading(source: str, city, country, value):
+    parts, text_measure = F.col("_parts"), F.col(MEASURE)
+    split_city, split_country = parts[3], parts[4]
+    zero_fill = measure_or_default(parts[1], MEASURE, 0.0)
+    lenient = F.when(~is_blank(F.col("value")), parse_double_or_null(text_measure))
+    kept = ~F.col("value").contains(MEASURE) & text_measure.isNotNull() & (text_measure != "")
+    drop_missing = F.when(kept, parse_double_or_fail(text_measure, MEASURE))
+    none = F.lit(None).cast("double")
+
+    def reading(city, country, z, le, d):
         return F.struct(
-            F.lit(source).alias("_source"),
             city.alias("City"),
             country.alias("Country"),
-            value.cast("double").alias("_value"),
+            le.alias("max_lenient"),
+            z.alias("max_zero_fill"),
+            d.alias("max_drop_missing"),
         )
 
-    text_measure = F.col(MEASURE)
-    parts = F.col("_parts")
-    zero_fill = reading("max_zero_fill", parts[3], parts[4], measure_or_default(parts[1], MEASURE, 0.0))
-    lenient = F.when(
-        ~is_blank(F.col("value")),
-        reading("max_lenient", F.col("City"), F.col("Country"), parse_double_or_null(text_measure)),
-    )
-    kept = ~F.col("value").contains(MEASURE) & text_measure.isNotNull() & (text_measure != "")
-    drop_missing = F.when(
-        kept, reading("max_drop_missing", F.col("City"), F.col("Country"), parse_double_or_fail(text_measure, MEASURE))
+    same_key = split_city.eqNullSafe(F.col("City")) & split_country.eqNullSafe(F.col("Country"))
+    entries = F.when(
+        same_key, F.array(reading(F.col("City"), F.col("Country"), zero_fill, lenient, drop_missing))
+    ).otherwise(
+        F.array(
+            reading(split_city, split_country, zero_fill, none, none),
+            reading(F.col("City"), F.col("Country"), none, lenient, drop_missing),
+        )
     )
-    rows = both.select(F.inline(F.array(zero_fill, lenient, drop_missing)))
-    return rows.where(F.col("_source").isNotNull())
+    return both.select(F.inline(entries))
 
 
 def policy_comparison(spark: SparkSession, input_path: Paths) -> DataFrame:
@@ -269,17 +280,20 @@ def policy_comparison(spark: SparkSession, input_path: Paths) -> DataFrame:
 
     The strict policy reads the files with the CSV source; the three others
     come from one scan of the text lines, split and parsed once per line. All
-    readings then meet in one grouped aggregation, partial per task, which
-    pivots them into one column per policy. If any policy fails on the input,
-    the whole job fails.
+    readings then meet in one grouped aggregation, partial per task. If any
+    policy fails on the input, the whole job fails.
     """
+    none = F.lit(None).cast("double")
     strict = policies.strict_readings(spark, input_path).select(
-        F.lit("max_strict").alias("_source"), *KEYS, F.col(MEASURE).alias("_value")
+        *KEYS,
+        F.col(MEASURE).alias("max_strict"),
+        none.alias("max_lenient"),
+        none.alias("max_zero_fill"),
+        none.alias("max_drop_missing"),
     )
-    stacked = strict.unionByName(_text_policy_rows(spark, input_path))
-    names = ["max_strict", "max_lenient", "max_zero_fill", "max_drop_missing"]
-    pivoted = [F.max(F.when(F.col("_source") == name, F.col("_value"))).alias(name) for name in names]
-    return stacked.groupBy(*KEYS).agg(*pivoted)
+    text = _text_policy_rows(spark, input_path).withColumn("max_strict", none)
+    stacked = strict.unionByName(text)
+    return stacked.groupBy(*KEYS).agg(*[F.max(name).alias(name) for name in _POLICIES])
 
 
 def policy_disagreements(spark: SparkSession, input_path: Paths) -> DataFrame:
