@@ -2,6 +2,7 @@
 
 from isotherm.functions.numbers import measure_or_default, parse_double_or_fail, parse_double_or_null, strict_cast
 from isotherm.functions.text import (
+    comma_count,
     csv_field_count,
     equals_ignore_case,
     is_blank,
@@ -10,6 +11,7 @@ from isotherm.functions.text import (
 )
 
 __all__ = [
+    "comma_count",
     "csv_field_count",
     "equals_ignore_case",
     "is_blank",

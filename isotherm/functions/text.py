@@ -54,10 +54,17 @@ def csv_field_count(c: Column | str) -> Column:
     An empty text gives 0; null stays null.
     """
     text = _col(c)
-    collapsed = F.regexp_replace(text, _QUOTED_FIELD, "$1")
-    commas = F.length(collapsed) - F.length(F.replace(collapsed, F.lit(","), F.lit("")))
-    # Written without a conditional so that the collapsed text is computed once per row.
-    return (commas + 1 - (text == "").cast("int")).cast("int")
+    # Most lines hold no quote at all: their fields are the separators plus one.
+    plain = comma_count(text) + 1
+    quoted = F.size(F.split(F.regexp_replace(text, _QUOTED_FIELD, "$1"), ",", -1))
+    count = F.when(text.contains('"'), quoted).otherwise(plain)
+    return (count - (text == "").cast("int")).cast("int")
+
+
+def comma_count(c: Column | str) -> Column:
+    """Number of commas in the text, quoted or not."""
+    text = _col(c)
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
 
 
 def tuple_text(*cols: Column | str) -> Column:

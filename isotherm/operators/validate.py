@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm.functions import csv_field_count
+from isotherm.functions.text import comma_count
 from isotherm.schema import READING_SCHEMA, to_ddl
 from isotherm.sources.csv import CORRUPT_COLUMN, CSV_QUOTING
 
 
+# A measure that every number parser accepts: optional minus, digits, optional decimals.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+
+
 def strict_parse_ok(value: Column, schema: T.StructType = READING_SCHEMA) -> Column:
-    """True when Spark's strict CSV parse of the line succeeds: right field count, every field converts."""
+    """True when Spark's strict CSV parse of the line succeeds: right field count, every field converts.
+
+    Lines without quotes whose one numeric field is empty or a plain decimal are
+    accepted without running the parser, which gives the same verdict for them;
+    every other line goes through Spark's CSV parser.
+    """
     ddl = to_ddl(schema) + f", `{CORRUPT_COLUMN}` STRING"
     options = {
         "sep": CSV_QUOTING["sep"],
@@ -27,7 +37,18 @@ def strict_parse_ok(value: Column, schema: T.StructType = READING_SCHEMA) -> Col
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     }
-    return F.from_csv(value, ddl, options)[CORRUPT_COLUMN].isNull()
+    parsed_ok = F.from_csv(value, ddl, options)[CORRUPT_COLUMN].isNull()
+    numeric = [i for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType)]
+    if len(numeric) != 1:
+        return parsed_ok
+    position = numeric[0]
+    field = F.substring_index(F.substring_index(value, ",", position + 1), ",", -1)
+    simple = (
+        ~value.contains('"')
+        & (comma_count(value) == len(schema.fields) - 1)
+        & ((field == "") | field.rlike(PLAIN_DECIMAL))
+    )
+    return F.when(simple, F.lit(True)).otherwise(parsed_ok)
 
 
 def line_accepted(value: Column, is_header: Column, schema: T.StructType = READING_SCHEMA) -> Column:

@@ -169,8 +169,8 @@ def rejected_lines(spark: SparkSession, input_path: Paths) -> DataFrame:
     """Lines a strict read rejects, with ``file_path``, ``file_name``, ``line_no`` (0-based) and ``value``.
 
     A line other than its file's first is rejected unless it has exactly seven
-    fields and its measure is empty or a number. One scan of the text; only the
-    rejected lines and one count per file split cross the shuffle.
+    fields and its measure is empty or a number. Only the rejected lines and
+    one count per file split cross a shuffle.
     """
     positioned = read_positioned_lines(spark, input_path)
     candidates = number_selected_lines(positioned, ~line_accepted(F.col("value"), F.lit(False), READING_SCHEMA))

@@ -36,27 +36,22 @@ def read_positioned_lines(spark: SparkSession, path: str | Sequence[str], recurs
 def number_selected_lines(positioned: DataFrame, keep: Column) -> DataFrame:
     """Line numbers (0-based, per file) of the positioned lines for which ``keep`` holds.
 
-    One pass over the lines: each file split is reduced to its line count, the
-    first ``seq`` it saw and the few kept lines, so only those cross the
-    shuffle. A window over the splits of one file then turns split-local
-    positions into file line numbers. Meant for selective predicates, such as
-    finding rejected lines; the kept lines of one split travel together.
+    Two branches over the same scan: every line is reduced to a count and the
+    first ``seq`` per file split (a plain hash aggregate, one row per split),
+    and a window over the splits of one file turns those into line offsets; the
+    kept lines are then joined to their split's offset. Only the kept lines and
+    one row per split cross a shuffle, so the cost stays that of a scan when
+    the predicate is selective, such as finding rejected lines.
     """
-    kept_line = F.when(keep, F.struct(F.col("seq"), F.col("value")))
-    per_split = positioned.groupBy("file_path", "file_name", "block_start").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.min("seq").alias("first_seq"),
-        F.collect_list(kept_line).alias("kept"),
+    per_split = positioned.groupBy("file_path", "block_start").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("seq").alias("first_seq")
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.withColumn("offset", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    return (
-        offsets.where(F.size("kept") > 0)
-        .select("file_path", "file_name", "offset", "first_seq", F.explode("kept").alias("line"))
-        .select(
-            "file_path",
-            "file_name",
-            (F.col("offset") + F.col("line.seq") - F.col("first_seq")).alias("line_no"),
-            F.col("line.value").alias("value"),
-        )
+    kept = positioned.where(keep)
+    return kept.join(offsets, ["file_path", "block_start"]).select(
+        "file_path",
+        "file_name",
+        (F.col("offset") + F.col("seq") - F.col("first_seq")).alias("line_no"),
+        "value",
     )

@@ -90,3 +90,19 @@ def test_quarantine_refuses_existing_output(spark, workdir):
     os.makedirs(os.path.join(workdir, "q"))
     with pytest.raises(Exception, match="already exists"):
         jobs.max_strict_quarantine(spark, folder, os.path.join(workdir, "out"), os.path.join(workdir, "q"))
+
+
+def test_verdict_agrees_with_the_strict_csv_read(spark, workdir):
+    # Made-up measures in forms a fast path could misjudge; dt numbers the lines.
+    measures = ["1.5", "-0.0", "007.5", "1.", "+1.5", ".5", "1e3", "1.5f", "NaN", "Inf", "-Inf", "inf",
+                "--1", "1.2.3", " 1.5", "1.5 ", "", "0x1p3", "١٢", "1,5"]
+    lines = [f"d{i},{m},0.5,A,B,1N,1E" for i, m in enumerate(measures)]
+    lines += ['d100,"1.5",0.5,A,B,1N,1E', 'd101,"",0.5,"A, x",B,1N,1E', "d102,1.5,0.5,A,B,1N", 'd103,1.5,"0,5",A,B,1N,1E']
+    folder = os.path.join(workdir, "in")
+    write_file(folder, "a.csv", [HEADER] + lines)
+    from isotherm.sources import read_csv_checked
+
+    read_ok = {r["dt"] for r in read_csv_checked(spark, folder).collect()}
+    stored = spark.createDataFrame([(i, "a.csv", i + 1, v) for i, v in enumerate(lines)], "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING")
+    judged = {lines[r["line_id"]].split(",")[0] for r in check_lines(stored).collect() if r["accepted"]}
+    assert judged == read_ok
