@@ -52,10 +52,19 @@ def _flat_result_schema(keys: Sequence[str], value: str) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType(), True) for k in keys] + [T.StructField(value, T.DoubleType(), True)])
 
 
-def _write_and_read_json(spark: SparkSession, result: DataFrame, path: str, keys: Sequence[str], name: str, overwrite: bool = False) -> DataFrame:
+def _write_and_read_json(
+    spark: SparkSession,
+    result: DataFrame,
+    path: str,
+    keys: Sequence[str] = KEYS,
+    field: str = MAX_NAME,
+    column: str = MAX_COLUMN,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Write ``result`` as JSON lines, then read it back with ``field`` renamed to ``column``."""
     write_json(result, path, overwrite=overwrite)
-    back = read_json_output(spark, path, _flat_result_schema(keys, name))
-    return back.withColumnRenamed(name, f"max_{name[4:-1]}")
+    back = read_json_output(spark, path, _flat_result_schema(keys, field))
+    return back.withColumnRenamed(field, column)
 
 
 def _write_and_read_csv(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
@@ -119,7 +128,7 @@ def lenient_groups(spark: SparkSession, path: Paths) -> DataFrame:
 
 def max_strict(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
     """Strict read, per-key maximum, JSON lines with the field ``max(AverageTemperature)``."""
-    return _write_and_read_json(spark, strict_maxima(spark, input_path), output_path, KEYS, MAX_NAME)
+    return _write_and_read_json(spark, strict_maxima(spark, input_path), output_path)
 
 
 def max_strict_csv(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
@@ -129,12 +138,12 @@ def max_strict_csv(spark: SparkSession, input_path: Paths, output_path: str) ->
 
 def max_permissive(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
     """Permissive read, per-key maximum, JSON lines."""
-    return _write_and_read_json(spark, permissive_maxima(spark, input_path), output_path, KEYS, MAX_NAME)
+    return _write_and_read_json(spark, permissive_maxima(spark, input_path), output_path)
 
 
 def max_zero_fill(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
     """Comma-split zero-fill read, per-key maximum, JSON lines."""
-    return _write_and_read_json(spark, zero_fill_maxima(spark, input_path), output_path, KEYS, MAX_NAME)
+    return _write_and_read_json(spark, zero_fill_maxima(spark, input_path), output_path)
 
 
 def max_zero_fill_csv(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
@@ -144,13 +153,15 @@ def max_zero_fill_csv(spark: SparkSession, input_path: Paths, output_path: str)
 
 def max_drop_missing(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
     """Drop-missing read, per-key maximum, JSON lines; groups without readings are absent."""
-    return _write_and_read_json(spark, drop_missing_maxima(spark, input_path), output_path, KEYS, MAX_NAME)
+    return _write_and_read_json(spark, drop_missing_maxima(spark, input_path), output_path)
 
 
 def max_records(spark: SparkSession, input_path: Paths, output_path: str) -> DataFrame:
     """Zero-fill maximum over records, JSON lines that replace any earlier output in the folder."""
     result = zero_fill_record_maxima(spark, input_path)
-    return _write_and_read_json(spark, result, output_path, RECORD_KEYS, f"max({RECORD_MEASURE})", overwrite=True)
+    return _write_and_read_json(
+        spark, result, output_path, RECORD_KEYS, f"max({RECORD_MEASURE})", f"max_{RECORD_MEASURE}", overwrite=True
+    )
 
 
 def max_lenient(spark: SparkSession, input_path: Paths, output_path: str, parts: int = TUPLE_OUTPUT_PARTS) -> DataFrame:
@@ -187,7 +198,7 @@ def max_strict_quarantine(spark: SparkSession, input_path: Paths, output_path: s
     """
     write_json(rejected_lines(spark, input_path), quarantine_path)
     accepted = read_csv_checked(spark, input_path, READING_SCHEMA)
-    return _write_and_read_json(spark, group_max(accepted, KEYS, MEASURE), output_path, KEYS, MAX_NAME)
+    return _write_and_read_json(spark, group_max(accepted, KEYS, MEASURE), output_path)
 
 
 # Results without a sink.
@@ -236,6 +247,8 @@ def _text_policy_rows(spark: SparkSession, input_path: Paths) -> DataFrame:
     single row carrying all three readings; otherwise one row per key. Columns:
     the keys and one reading column per policy, null where the policy does not
     keep the line. Blank lines are not lenient readings, as the CSV source skips them.
+    The lenient measure is read with Spark's cast, which agrees with the CSV
+    source on decimal numbers and differs only on spellings of infinity and NaN.
     """
     n = len(COLUMNS)
     lines = read_lines(spark, input_path).select("value", split_literal(F.col("value"), ",", max_fields=n).alias("_raw"))
