@@ -6,6 +6,8 @@ the same Parquet tables, registered as views under their table names.
 
 from __future__ import annotations
 
+from isotherm.schema import HEADER
+
 MAX_TYPED_SQL = """
 SELECT City, Country, max(AverageTemperature) AS max_AverageTemperature
 FROM city_readings GROUP BY City, Country
@@ -80,6 +82,21 @@ FROM judged
 """
 
 
+UPLOAD_REPORT_SQL = f"""
+WITH judged AS (
+  SELECT c.file_name, c.line_no, c.accepted, u.value,
+         {_FIELDS}[2] AS raw_measure
+  FROM ({STRICT_LINE_CHECK_SQL}) c JOIN bad_lines u USING (line_id)
+)
+SELECT file_name,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE accepted) AS n_accepted,
+       count(*) FILTER (WHERE line_no <> 0 AND NOT accepted) AS n_rejected,
+       count(*) FILTER (WHERE accepted AND raw_measure = '') AS n_missing,
+       count(*) FILTER (WHERE line_no <> 0 AND value = '{HEADER}') AS n_header_copies
+FROM judged GROUP BY file_name
+"""
+
 READING_PROFILE_SQL = """
 SELECT City, Country,
        count(*) AS n_rows,
@@ -106,4 +123,5 @@ def typed_query_sql() -> dict[str, str]:
         "drop_header_lines": DROP_HEADER_LINES_SQL,
         "strict_line_check": STRICT_LINE_CHECK_SQL,
         "reading_profile": READING_PROFILE_SQL,
+        "upload_report": UPLOAD_REPORT_SQL,
     }

@@ -19,7 +19,8 @@ from isotherm.operators import (
     group_values,
 )
 from isotherm.plans.jobs import AVG_COLUMN, MAX_COLUMN, TUPLE_OUTPUT_PARTS, strict_line_check
-from isotherm.schema import KEYS, MEASURE
+from isotherm.operators.validate import line_accepted
+from isotherm.schema import HEADER, KEYS, MEASURE, TEXT_SCHEMA, to_ddl
 from isotherm.sinks import write_csv_tuples
 
 READINGS_TABLE = "city_readings"
@@ -112,6 +113,35 @@ def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_lines_containing(_table(spark, tables_dir, LINES_TABLE), MEASURE)
 
 
+def upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file: lines, accepted and rejected data lines, missing readings and header copies.
+
+    Built on the strict line verdict, so ``n_accepted`` counts the lines a
+    quarantining strict read uses and ``n_rejected`` those it sets aside; a
+    file's first line is its header and counts in neither. ``n_missing`` counts
+    accepted lines without a reading and ``n_header_copies`` later lines equal
+    to the header. One grouped aggregation over the stored lines.
+    """
+    lines = _table(spark, tables_dir, UPLOADS_TABLE)
+    value = F.col("value")
+    is_header = F.col("line_no") == 0
+    judged = lines.select(
+        "file_name",
+        "value",
+        is_header.alias("is_header"),
+        F.coalesce(line_accepted(value, is_header), F.lit(False)).alias("accepted"),
+    )
+    text_options = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    measure = F.from_csv(value, to_ddl(TEXT_SCHEMA), text_options)[MEASURE]
+    return judged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("accepted")).alias("n_accepted"),
+        F.count_if(~F.col("is_header") & ~F.col("accepted")).alias("n_rejected"),
+        F.count_if(F.col("accepted") & measure.isNull()).alias("n_missing"),
+        F.count_if(~F.col("is_header") & (value == HEADER)).alias("n_header_copies"),
+    )
+
+
 def check_uploaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One strict verdict per stored upload line."""
     return strict_line_check(_table(spark, tables_dir, UPLOADS_TABLE))
