@@ -86,3 +86,31 @@ def test_zero_fill_matches_brute_force(spark, tmp_path, readings, files, seed):
     got = as_dict(jobs.zero_fill_means(spark, folder))
     assert got.keys() == means.keys()
     assert all(abs(got[key] - sum(v) / len(v)) < 1e-9 for key, v in means.items())
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    readings=st.lists(
+        st.tuples(
+            st.sampled_from(["Alpha", "alpha", "Bé", "x" * 120]),
+            st.sampled_from(["Norland", "Ost"]),
+            st.integers(min_value=-40000, max_value=40000).map(lambda v: v / 1000),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+    files=st.integers(1, 3),
+    seed=st.integers(0, 1000),
+)
+def test_policies_agree_on_clean_data(spark, tmp_path, readings, files, seed):
+    # Clean made-up data: every reading present, no quotes or commas in the keys.
+    folder = os.path.join(str(tmp_path), uuid.uuid4().hex)
+    write_split(folder, readings, files, seed)
+    rows = {(r[0], r[1]): r for r in jobs.policy_comparison(spark, folder).collect()}
+    header = ("City", "Country")
+    assert (rows[header].max_strict, rows[header].max_lenient, rows[header].max_zero_fill, rows[header].max_drop_missing) == (None, None, 0.0, None)
+    want = brute_max(readings)
+    assert set(rows) - {header} == set(want)
+    for key, value in want.items():
+        r = rows[key]
+        assert r.max_strict == r.max_lenient == r.max_zero_fill == r.max_drop_missing == value
