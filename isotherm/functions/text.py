@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Characters that count as surrounding whitespace: every code point up to U+0020,
 # the set a JVM string trim removes (spaces, tabs and control characters).
-BLANK_PATTERN = r"^[\x00-\x20]*$"
+BLANK_PATTERN = r"^[\x00-\x20]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,14 +37,14 @@ def split_literal(c: Column | str, sep: str = ",", max_fields: int | None = None
     quoted = re.escape(sep)
     text = _col(c)
     # Only lines that end with the separator pay for the regular expression.
-    stripped = F.when(text.endswith(sep), F.regexp_replace(text, f"(?:{quoted})+$", "")).otherwise(text)
+    stripped = F.when(text.endswith(sep), F.regexp_replace(text, f"(?:{quoted})+\\z", "")).otherwise(text)
     limit = -1 if max_fields is None else max_fields + 1
     return F.split(stripped, quoted, limit)
 
 
 # A field that opens with a double quote, runs to its closing quote (doubled quotes
 # standing for one) and ends at a separator or the end of the line.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"(?=,|$)'
+_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"(?=,|\z)'
 
 
 def csv_field_count(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ from isotherm.sources.csv import CORRUPT_COLUMN, CSV_QUOTING
 
 
 # A measure that every number parser accepts: optional minus, digits, optional decimals.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def strict_parse_ok(value: Column, schema: T.StructType = READING_SCHEMA) -> Column:

@@ -49,6 +49,7 @@ def test_expressions(spark):
     assert [r["s"] for r in rows] == [["a", "b"], [""], [""], [" \t"], ['"x', 'y"', "z"]]
     assert [r["n"] for r in rows] == [4, 0, 4, 1, 2]
     assert [r["b"] for r in rows] == [False, True, False, True, False]
+    assert spark.createDataFrame([(" \u2028",)], "v STRING").select(is_blank("v")).first()[0] is False
     t = spark.createDataFrame([("a", None)], "x STRING, y STRING").select(tuple_text("x", "y")).first()[0]
     assert t == "(a,)"
 
@@ -95,7 +96,7 @@ def test_quarantine_refuses_existing_output(spark, workdir):
 def test_verdict_agrees_with_the_strict_csv_read(spark, workdir):
     # Made-up measures in forms a fast path could misjudge; dt numbers the lines.
     measures = ["1.5", "-0.0", "007.5", "1.", "+1.5", ".5", "1e3", "1.5f", "NaN", "Inf", "-Inf", "inf",
-                "--1", "1.2.3", " 1.5", "1.5 ", "", "0x1p3", "١٢", "1,5"]
+                "--1", "1.2.3", " 1.5", "1.5 ", "", "0x1p3", "١٢", "1,5", "1.5\u2028"]
     lines = [f"d{i},{m},0.5,A,B,1N,1E" for i, m in enumerate(measures)]
     lines += ['d100,"1.5",0.5,A,B,1N,1E', 'd101,"",0.5,"A, x",B,1N,1E', "d102,1.5,0.5,A,B,1N", 'd103,1.5,"0,5",A,B,1N,1E']
     folder = os.path.join(workdir, "in")
