@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,10 +169,13 @@ def max_lenient(spark: SparkSession, input_path: Paths, output_path: str, parts:
     """Lenient read, per-key maximum, headerless CSV with the key as one ``(City,Country)`` field.
 
     The output is spread over ``parts`` part files. Returns ``group`` and
-    ``max_AverageTemperature``; the written key text cannot always be split
-    back, so the result is recomputed from the input when consumed.
+    ``max_AverageTemperature``. The written key text cannot always be split
+    back, so the per-key result is persisted (memory, then disk) while it is
+    written and returned from there: consuming it does not scan the input
+    again, and blocks lost with an executor are recomputed. Call
+    ``unpersist()`` on it when done.
     """
-    result = lenient_maxima(spark, input_path)
+    result = lenient_maxima(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
     write_csv_tuples(result, output_path, parts=parts, keys=["group"])
     return result
 

@@ -6,6 +6,7 @@ the column selection down, so only the key and measure columns are read.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +71,13 @@ def max_lenient_typed_text(spark: SparkSession, tables_dir: str, output_path: st
     """Highest reading per key with the key as a struct and as ``(City,Country)`` text.
 
     With ``output_path`` the result is also written as headerless CSV, the key
-    text as one field, spread over five part files.
+    text as one field, spread over five part files; the per-key result is then
+    persisted (memory, then disk) so that the write and the caller share one
+    computation. Call ``unpersist()`` on it when done.
     """
     nested = group_max_nested(readings(spark, tables_dir), KEYS, MEASURE, MAX_COLUMN)
     if output_path is not None:
+        nested = nested.persist(StorageLevel.MEMORY_AND_DISK)
         write_csv_tuples(nested, output_path, parts=TUPLE_OUTPUT_PARTS, keys=["group"])
     text = tuple_text(*[F.col(f"group.{k}") for k in KEYS])
     return nested.select("group", text.alias("group_text"), MAX_COLUMN)

@@ -83,6 +83,7 @@ def test_max_strict_csv_quotes(spark, golden, workdir):
 def test_max_lenient_tuple_csv(spark, golden, workdir):
     out = os.path.join(workdir, "out")
     result = jobs.max_lenient(spark, golden, out)
+    assert result.is_cached
     assert result.columns == ["group", "max_AverageTemperature"]
     got = {(r["group"]["City"], r["group"]["Country"]): r["max_AverageTemperature"] for r in result.collect()}
     assert got == LENIENT_MAX
