@@ -314,9 +314,22 @@ def policy_comparison(spark: SparkSession, input_path: Paths) -> DataFrame:
 
 
 def policy_disagreements(spark: SparkSession, input_path: Paths) -> DataFrame:
-    """Keys whose strict and zero-fill maxima differ, null differing from a number."""
-    results = {"max_strict": strict_maxima(spark, input_path), "max_zero_fill": zero_fill_maxima(spark, input_path)}
-    return differing(side_by_side(results, KEYS, MAX_NAME), "max_strict", "max_zero_fill")
+    """Keys whose strict and zero-fill maxima differ, null differing from a number.
+
+    The readings of both policies are stacked and reduced by one grouped
+    aggregation (partial per task), so the job shuffles once.
+    """
+    none = F.lit(None).cast("double")
+    strict = policies.strict_readings(spark, input_path).select(
+        *KEYS, F.col(MEASURE).alias("max_strict"), none.alias("max_zero_fill")
+    )
+    zero_fill = policies.zero_fill_readings(spark, input_path).select(
+        *KEYS, none.alias("max_strict"), F.col(MEASURE).alias("max_zero_fill")
+    )
+    both = strict.unionByName(zero_fill).groupBy(*KEYS).agg(
+        F.max("max_strict").alias("max_strict"), F.max("max_zero_fill").alias("max_zero_fill")
+    )
+    return differing(both, "max_strict", "max_zero_fill")
 
 
 def strict_line_check(lines: DataFrame) -> DataFrame:

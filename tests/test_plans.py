@@ -25,7 +25,16 @@ def golden(workdir):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.strict_maxima, jobs.permissive_maxima, jobs.zero_fill_maxima, jobs.drop_missing_maxima, jobs.lenient_maxima, jobs.strict_means],
+    [
+        jobs.strict_maxima,
+        jobs.permissive_maxima,
+        jobs.zero_fill_maxima,
+        jobs.drop_missing_maxima,
+        jobs.lenient_maxima,
+        jobs.strict_means,
+        jobs.policy_comparison,
+        jobs.policy_disagreements,
+    ],
 )
 def test_single_shuffle_with_partial_aggregate(spark, golden, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
