@@ -17,6 +17,7 @@ from isotherm.operators import (
     group_max,
     group_max_nested,
     group_rows,
+    group_rows_chunked,
     group_values,
 )
 from isotherm.plans.jobs import AVG_COLUMN, MAX_COLUMN, TUPLE_OUTPUT_PARTS, strict_line_check
@@ -107,6 +108,19 @@ def group_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_rows(readings(spark, tables_dir), KEYS)
 
 
+# Rows per bag of the chunked grouping.
+CHUNK_ROWS = 1000
+
+
+def group_rows_chunked_typed(spark: SparkSession, tables_dir: str, max_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The rows of each (City, Country) as bags of at most ``max_rows`` rows, one row per (group, chunk).
+
+    Together the bags of a group hold exactly its rows; a hot key spreads over
+    many bags and reducers instead of one row in one task.
+    """
+    return group_rows_chunked(readings(spark, tables_dir), KEYS, max_rows)
+
+
 def group_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings of each (City, Country) as the key struct and the bag of its measures."""
     return group_values(readings(spark, tables_dir), KEYS, MEASURE, "measures")
