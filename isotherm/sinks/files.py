@@ -60,12 +60,15 @@ def write_csv_tuples(
 ) -> None:
     """Headerless CSV in which each tuple (struct) column is written as one ``(a,b)`` field.
 
-    With ``parts`` the rows are hash-spread on ``keys`` into that many
-    partitions first, which gives one part file per non-empty partition.
+    With ``parts`` the rows are range-partitioned on ``keys`` into that many
+    partitions, one part file each: ranges are cut from a sample of the keys,
+    so every part gets rows whenever there are at least ``parts`` distinct keys.
+    Meant for per-key results; the sample is read from the result, which
+    adaptive execution has already computed by then.
     """
     out = render_tuples(df)
     if parts:
-        out = out.repartition(parts, *(keys or out.columns[:1]))
+        out = out.repartitionByRange(parts, *(keys or out.columns[:1]))
     write_csv(out, path, header=False, overwrite=overwrite)
 
 

@@ -87,6 +87,7 @@ def test_max_lenient_tuple_csv(spark, golden, workdir):
     assert result.columns == ["group", "max_AverageTemperature"]
     got = {(r["group"]["City"], r["group"]["Country"]): r["max_AverageTemperature"] for r in result.collect()}
     assert got == LENIENT_MAX
+    assert len(glob.glob(f"{out}/part-*")) == 5
     lines = sorted(line for p in glob.glob(f"{out}/part-*") for line in open(p, encoding="utf-8").read().splitlines())
     assert lines == sorted(
         [
