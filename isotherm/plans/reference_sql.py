@@ -66,7 +66,7 @@ STRICT_LINE_CHECK_SQL = f"""
 WITH parsed AS (
   SELECT line_id, file_name, line_no, value, {_FIELDS} AS f FROM bad_lines
 ),
-judged AS (
+verdicts AS (
   SELECT *,
     CASE WHEN value = '' THEN 0 ELSE len(f) END AS field_count,
     CASE WHEN starts_with(f[2], '"') AND ends_with(f[2], '"') AND length(f[2]) >= 2
@@ -78,12 +78,12 @@ SELECT line_id, file_name, line_no, CAST(field_count AS INTEGER) AS field_count,
        (line_no <> 0 AND field_count = 7 AND
         (measure = '' OR regexp_matches(measure, '^[\\x00-\\x20]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[\\x00-\\x20]*$'))
        ) AS accepted
-FROM judged
+FROM verdicts
 """
 
 
 UPLOAD_REPORT_SQL = f"""
-WITH judged AS (
+WITH verdicts AS (
   SELECT c.file_name, c.line_no, c.accepted, u.value,
          {_FIELDS}[2] AS raw_measure
   FROM ({STRICT_LINE_CHECK_SQL}) c JOIN bad_lines u USING (line_id)
@@ -94,7 +94,7 @@ SELECT file_name,
        count(*) FILTER (WHERE line_no <> 0 AND NOT accepted) AS n_rejected,
        count(*) FILTER (WHERE accepted AND raw_measure = '') AS n_missing,
        count(*) FILTER (WHERE line_no <> 0 AND value = '{HEADER}') AS n_header_copies
-FROM judged GROUP BY file_name
+FROM verdicts GROUP BY file_name
 """
 
 READING_PROFILE_SQL = """

@@ -143,7 +143,7 @@ def upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _table(spark, tables_dir, UPLOADS_TABLE)
     value = F.col("value")
     is_header = F.col("line_no") == 0
-    judged = lines.select(
+    verdicts = lines.select(
         "file_name",
         "value",
         is_header.alias("is_header"),
@@ -151,7 +151,7 @@ def upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     text_options = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     measure = F.from_csv(value, to_ddl(TEXT_SCHEMA), text_options)[MEASURE]
-    return judged.groupBy("file_name").agg(
+    return verdicts.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("accepted")).alias("n_accepted"),
         F.count_if(~F.col("is_header") & ~F.col("accepted")).alias("n_rejected"),

@@ -94,7 +94,7 @@ def test_quarantine_refuses_existing_output(spark, workdir):
 
 
 def test_verdict_agrees_with_the_strict_csv_read(spark, workdir):
-    # Made-up measures in forms a fast path could misjudge; dt numbers the lines.
+    # Made-up measures in forms a fast path could get wrong; dt numbers the lines.
     measures = ["1.5", "-0.0", "007.5", "1.", "+1.5", ".5", "1e3", "1.5f", "NaN", "Inf", "-Inf", "inf",
                 "--1", "1.2.3", " 1.5", "1.5 ", "", "0x1p3", "١٢", "1,5", "1.5\u2028"]
     lines = [f"d{i},{m},0.5,A,B,1N,1E" for i, m in enumerate(measures)]
@@ -105,5 +105,5 @@ def test_verdict_agrees_with_the_strict_csv_read(spark, workdir):
 
     read_ok = {r["dt"] for r in read_csv_checked(spark, folder).collect()}
     stored = spark.createDataFrame([(i, "a.csv", i + 1, v) for i, v in enumerate(lines)], "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING")
-    judged = {lines[r["line_id"]].split(",")[0] for r in check_lines(stored).collect() if r["accepted"]}
-    assert judged == read_ok
+    verdicts = {lines[r["line_id"]].split(",")[0] for r in check_lines(stored).collect() if r["accepted"]}
+    assert verdicts == read_ok
