@@ -7,11 +7,15 @@ micro-batch and absorbs a replayed batch, so the table is never half-updated.
 
 Two shapes are offered:
 
-- ``keep_max_current``: a stateful streaming aggregation (one state row per
-  key in the state store) whose changed rows are upserted each trigger;
 - ``upsert_batches``: a stateless stream in which each micro-batch is reduced
   to per-key maxima and merged into the table, the table itself holding the
-  running result.
+  running result. The jobs below use it: the merge is an ordinary batch
+  aggregation, so adaptive execution sizes its shuffle, and no second copy of
+  the per-key state is kept.
+- ``keep_max_current``: a stateful streaming aggregation (one state row per
+  key in the state store) whose changed rows are upserted each trigger; useful
+  when the running maxima also feed a sink that cannot merge. Its state is
+  split into ``spark.sql.shuffle.partitions`` parts fixed at the first start.
 """
 
 from __future__ import annotations
@@ -106,7 +110,7 @@ def max_strict_stream(
     """Process the arrived files into the strict per-key maximum table and return its rows."""
     table = MaxTable(spark, table_path, KEYS, MAX_COLUMN)
     stream = strict_file_stream(spark, input_path, max_files_per_trigger)
-    return _run(keep_max_current(stream, table, checkpoint_path), table)
+    return _run(upsert_batches(stream, table, checkpoint_path), table)
 
 
 def max_zero_fill_stream(
@@ -115,13 +119,16 @@ def max_zero_fill_stream(
     """Process the arrived files into the zero-fill per-key maximum table and return its rows."""
     table = MaxTable(spark, table_path, KEYS, MAX_COLUMN)
     stream = zero_fill_line_stream(spark, input_path, max_files_per_trigger)
-    return _run(keep_max_current(stream, table, checkpoint_path), table)
+    return _run(upsert_batches(stream, table, checkpoint_path), table)
 
 
 def max_merge_upsert(
     spark: SparkSession, input_path: str, table_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merge newly arrived files, batch by batch, into the keyed strict-maximum table."""
+    """Merge newly arrived files, batch by batch, into the keyed strict-maximum table.
+
+    A malformed line fails its batch, which leaves the table as it was.
+    """
     table = MaxTable(spark, table_path, KEYS, MAX_COLUMN)
     stream = strict_file_stream(spark, input_path, max_files_per_trigger)
     return _run(upsert_batches(stream, table, checkpoint_path), table)

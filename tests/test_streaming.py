@@ -61,3 +61,14 @@ def test_malformed_line_fails_the_stream(spark, workdir):
         max_strict_stream(spark, arrivals, table, checkpoint)
     kept = MaxTable(spark, table, ["City", "Country"], "max_AverageTemperature").read()
     assert as_dict(kept) == as_dict(jobs.strict_maxima(spark, os.path.join(arrivals, "a.csv")))
+
+
+def test_stateful_variant_gives_the_same_table(spark, workdir):
+    from isotherm.streaming import keep_max_current, strict_file_stream
+
+    arrivals, checkpoint = os.path.join(workdir, "in"), os.path.join(workdir, "ckpt")
+    for name, lines in ARRIVALS:
+        write_file(arrivals, name, lines)
+    table = MaxTable(spark, os.path.join(workdir, "table"), ["City", "Country"], "max_AverageTemperature")
+    keep_max_current(strict_file_stream(spark, arrivals, 2), table, checkpoint).awaitTermination()
+    assert as_dict(table.read()) == as_dict(jobs.strict_maxima(spark, arrivals))
