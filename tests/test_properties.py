@@ -114,3 +114,42 @@ def test_policies_agree_on_clean_data(spark, tmp_path, readings, files, seed):
     for key, value in want.items():
         r = rows[key]
         assert r.max_strict == r.max_lenient == r.max_zero_fill == r.max_drop_missing == value
+
+
+def csv_field(text: str, quoted: bool) -> str:
+    return '"' + text.replace('"', '""') + '"' if quoted or "," in text or '"' in text else text
+
+
+made_up_text = st.text(alphabet='ab1. ,"-', max_size=6)
+measure_text = st.sampled_from(["", "1.5", "-2", "007.25", " 3.5 ", "abc", "1e3", "NaN", "--1", "1.2.3", ".5", "1,5", '4"'])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    lines=st.lists(
+        st.tuples(
+            st.lists(st.tuples(made_up_text, st.booleans()), min_size=4, max_size=8),
+            measure_text,
+            st.booleans(),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_line_verdict_matches_the_strict_csv_read(spark, tmp_path, lines):
+    # Made-up lines: well-formed CSV quoting, random field counts and measure spellings.
+    from isotherm.operators import check_lines
+    from isotherm.sources import read_csv_checked
+
+    texts = []
+    for i, (rest, measure, quote_measure) in enumerate(lines):
+        fields = [f"d{i}", csv_field(measure, quote_measure)] + [csv_field(t, q) for t, q in rest]
+        texts.append(",".join(fields))
+    folder = os.path.join(str(tmp_path), uuid.uuid4().hex)
+    write_file(folder, "a.csv", [HEADER] + texts)
+    read_ok = {r["dt"] for r in read_csv_checked(spark, folder).collect()}
+    stored = spark.createDataFrame(
+        [(i, "a.csv", i + 1, v) for i, v in enumerate(texts)], "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING"
+    )
+    verdict = {f"d{r['line_id']}" for r in check_lines(stored).collect() if r["accepted"]}
+    assert verdict == read_ok
