@@ -1,5 +1,6 @@
 """Sinks: JSON lines, plain and tuple-rendering CSV, and a keyed table of maxima."""
 
+from isotherm.sinks.batch_log import BatchLog
 from isotherm.sinks.files import (
     read_csv_output,
     read_json_output,
@@ -11,6 +12,7 @@ from isotherm.sinks.files import (
 from isotherm.sinks.keyed_table import MaxTable
 
 __all__ = [
+    "BatchLog",
     "MaxTable",
     "read_csv_output",
     "read_json_output",

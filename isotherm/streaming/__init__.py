@@ -2,8 +2,11 @@
 
 from isotherm.streaming.jobs import (
     keep_max_current,
+    REJECTED_SCHEMA,
     max_merge_upsert,
+    max_strict_quarantine_stream,
     max_strict_stream,
+    positioned_line_stream,
     max_zero_fill_stream,
     strict_file_stream,
     upsert_batches,
@@ -11,7 +14,10 @@ from isotherm.streaming.jobs import (
 )
 
 __all__ = [
+    "REJECTED_SCHEMA",
     "keep_max_current",
+    "max_strict_quarantine_stream",
+    "positioned_line_stream",
     "max_merge_upsert",
     "max_strict_stream",
     "max_zero_fill_stream",

@@ -22,12 +22,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.operators import fill_missing_measure, group_max, split_fields
+from isotherm.operators import fill_missing_measure, group_max, parse_quoted_fields, split_fields
+from isotherm.operators.validate import line_accepted
 from isotherm.schema import COLUMNS, KEYS, MEASURE, READING_SCHEMA
-from isotherm.sinks import MaxTable
+from isotherm.sinks import BatchLog, MaxTable
+from isotherm.sources.text import number_selected_lines
 from isotherm.sources.csv import CSV_QUOTING
 
 MAX_COLUMN = f"max_{MEASURE}"
@@ -132,3 +137,64 @@ def max_merge_upsert(
     table = MaxTable(spark, table_path, KEYS, MAX_COLUMN)
     stream = strict_file_stream(spark, input_path, max_files_per_trigger)
     return _run(upsert_batches(stream, table, checkpoint_path), table)
+
+
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("value", T.StringType(), True),
+    ]
+)
+
+
+def positioned_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming text lines of arriving files with their file and file-split offset."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value"),
+    )
+
+
+def max_strict_quarantine_stream(
+    spark: SparkSession,
+    input_path: str,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Strict per-key maximum over arriving files, rejected lines set aside instead of stopping the stream.
+
+    Each micro-batch numbers its lines per file, merges the per-key maximum of
+    the accepted ones into the keyed table and writes the rejected ones (not a
+    file's first line; seven fields with an empty or numeric measure accepted)
+    to ``quarantine_path`` once per batch. A replayed batch skips its committed
+    quarantine output and merges to the same table. Returns the table's rows;
+    ``BatchLog(spark, quarantine_path).read(REJECTED_SCHEMA)`` gives the set-aside lines.
+    """
+    table = MaxTable(spark, table_path, KEYS, MAX_COLUMN)
+    quarantine = BatchLog(spark, quarantine_path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        positioned = batch.withColumn("seq", F.monotonically_increasing_id())
+        numbered = number_selected_lines(positioned, F.lit(True)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            verdict = line_accepted(F.col("value"), F.col("line_no") == 0, READING_SCHEMA)
+            rejected = numbered.where((F.col("line_no") > 0) & ~verdict)
+            accepted = parse_quoted_fields(numbered.where(verdict).select("value"), COLUMNS)
+            readings = accepted.select(*KEYS, F.col(MEASURE).try_cast("double").alias(MEASURE))
+            quarantine.write(rejected, batch_id)
+            table.upsert(group_max(readings, KEYS, MEASURE, table.value), batch_id)
+        finally:
+            numbered.unpersist()
+
+    stream = positioned_line_stream(spark, input_path, max_files_per_trigger)
+    query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    return _run(query, table)

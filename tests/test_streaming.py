@@ -72,3 +72,46 @@ def test_stateful_variant_gives_the_same_table(spark, workdir):
     table = MaxTable(spark, os.path.join(workdir, "table"), ["City", "Country"], "max_AverageTemperature")
     keep_max_current(strict_file_stream(spark, arrivals, 2), table, checkpoint).awaitTermination()
     assert as_dict(table.read()) == as_dict(jobs.strict_maxima(spark, arrivals))
+
+
+def test_quarantine_stream_sets_rejected_lines_aside(spark, workdir):
+    from isotherm.sinks import BatchLog
+    from isotherm.streaming import REJECTED_SCHEMA, max_strict_quarantine_stream
+
+    # Made-up uploads arriving in two waves, with bad lines in both.
+    uploads = [
+        ("u1.csv", [HEADER, "1900-01-01,1.5,0.5,A,B,1N,1E", "1900-01-01,abc,0.5,A,B,1N,1E", "1900-01-01,2.5,0.5,A,B"]),
+        ("u2.csv", [HEADER, '1900-01-01,,0.5,"C, D",E,1N,1E', HEADER]),
+        ("u3.csv", [HEADER, "1900-01-01,9.5,0.5,A,B,1N,1E", "1900-01-01, ,0.5,C,E,1N,1E"]),
+    ]
+    arrivals, table, quarantine, checkpoint = (os.path.join(workdir, n) for n in ("in", "table", "q", "ckpt"))
+    everything = os.path.join(workdir, "all")
+    for name, lines in uploads:
+        write_file(everything, name, lines)
+    for name, lines in uploads[:2]:
+        write_file(arrivals, name, lines)
+    max_strict_quarantine_stream(spark, arrivals, table, quarantine, checkpoint, max_files_per_trigger=1)
+    write_file(arrivals, *uploads[2])
+    result = max_strict_quarantine_stream(spark, arrivals, table, quarantine, checkpoint)
+    batch = jobs.max_strict_quarantine(spark, everything, os.path.join(workdir, "out"), os.path.join(workdir, "bq"))
+    assert as_dict(result) == as_dict(batch) == {("A", "B"): 9.5, ("C, D", "E"): None}
+    rejected = BatchLog(spark, quarantine).read(REJECTED_SCHEMA).select("file_name", "line_no", "value").collect()
+    assert sorted(map(tuple, rejected)) == sorted(
+        [
+            ("u1.csv", 2, "1900-01-01,abc,0.5,A,B,1N,1E"),
+            ("u1.csv", 3, "1900-01-01,2.5,0.5,A,B"),
+            ("u2.csv", 2, HEADER),
+            ("u3.csv", 2, "1900-01-01, ,0.5,C,E,1N,1E"),
+        ]
+    )
+
+
+def test_batch_log_writes_a_batch_once(spark, workdir):
+    from isotherm.sinks import BatchLog
+
+    log = BatchLog(spark, os.path.join(workdir, "log"))
+    rows = spark.createDataFrame([("a", 1)], "v STRING, n INT")
+    log.write(rows, 0)
+    log.write(rows, 0)
+    log.write(rows.selectExpr("'b' AS v", "2 AS n"), 1)
+    assert sorted(map(tuple, log.read(rows.schema).collect())) == [("a", 1), ("b", 2)]
