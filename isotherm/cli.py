@@ -4,7 +4,8 @@
 
 File jobs take ``--input``; jobs with a sink take ``--output`` (and
 ``--quarantine`` for ``max_strict_quarantine``); streaming jobs take
-``--table`` and ``--checkpoint``; table queries take ``--tables``. A job
+``--table`` and ``--checkpoint`` (and ``--quarantine`` for
+``max_strict_quarantine_stream``); table queries take ``--tables``. A job
 without a sink of its own writes its result as JSON lines to ``--output``
 when given, else prints up to 20 rows.
 """
@@ -23,7 +24,12 @@ def _registry() -> dict[str, dict]:
     if __package__ in (None, ""):
         sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     from isotherm.plans import jobs, policies, typed
-    from isotherm.streaming import max_merge_upsert, max_strict_stream, max_zero_fill_stream
+    from isotherm.streaming import (
+        max_merge_upsert,
+        max_strict_quarantine_stream,
+        max_strict_stream,
+        max_zero_fill_stream,
+    )
 
     return {
         "sink": {
@@ -49,6 +55,7 @@ def _registry() -> dict[str, dict]:
             "strict_readings": policies.strict_readings,
             "zero_fill_readings": policies.zero_fill_readings,
         },
+        "quarantine_stream": {"max_strict_quarantine_stream": max_strict_quarantine_stream},
         "stream": {
             "max_strict_stream": max_strict_stream,
             "max_zero_fill_stream": max_zero_fill_stream,
@@ -73,7 +80,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("job", choices=sorted(name for kind in _registry().values() for name in kind))
     parser.add_argument("--input", help="file, folder or URI of by-city CSV files")
     parser.add_argument("--output", help="output folder (must not exist, except for max_records)")
-    parser.add_argument("--quarantine", help="folder for rejected lines (max_strict_quarantine)")
+    parser.add_argument("--quarantine", help="folder for rejected lines (quarantine jobs)")
     parser.add_argument("--table", help="keyed table folder (streaming jobs)")
     parser.add_argument("--checkpoint", help="checkpoint folder (streaming jobs)")
     parser.add_argument("--tables", help="folder of Parquet tables (table queries)")
@@ -95,6 +102,10 @@ def run(spark: SparkSession, args: argparse.Namespace):
     if args.job in registry["quarantine"]:
         _need(args, "input", "output", "quarantine")
         return registry["quarantine"][args.job](spark, args.input, args.output, args.quarantine)
+    if args.job in registry["quarantine_stream"]:
+        _need(args, "input", "table", "quarantine", "checkpoint")
+        job = registry["quarantine_stream"][args.job]
+        return job(spark, args.input, args.table, args.quarantine, args.checkpoint)
     if args.job in registry["stream"]:
         _need(args, "input", "table", "checkpoint")
         return registry["stream"][args.job](spark, args.input, args.table, args.checkpoint)

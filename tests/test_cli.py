@@ -24,3 +24,12 @@ def test_sink_job_and_result_job(spark, workdir):
 def test_missing_argument_is_reported(spark, workdir):
     with pytest.raises(SystemExit, match="--output"):
         cli.run(spark, cli.parse_args(["max_strict", "--input", workdir]))
+
+
+def test_stream_job(spark, workdir):
+    folder = os.path.join(workdir, "in")
+    write_file(folder, "cities.csv", GOLDEN)
+    argv = ["max_strict_quarantine_stream", "--input", folder, "--table", os.path.join(workdir, "t")]
+    argv += ["--quarantine", os.path.join(workdir, "q"), "--checkpoint", os.path.join(workdir, "c")]
+    result = cli.run(spark, cli.parse_args(argv))
+    assert {(r[0], r[1]): r[2] for r in result.collect()} == STRICT_MAX
