@@ -16,6 +16,9 @@ Two shapes are offered:
   key in the state store) whose changed rows are upserted each trigger; useful
   when the running maxima also feed a sink that cannot merge. Its state is
   split into ``spark.sql.shuffle.partitions`` parts fixed at the first start.
+
+``max_strict_quarantine_stream`` also numbers each micro-batch's lines per
+file and writes the rejected ones once per batch through a ``BatchLog``.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ from isotherm.operators import fill_missing_measure, group_max, parse_quoted_fie
 from isotherm.operators.validate import line_accepted
 from isotherm.schema import COLUMNS, KEYS, MEASURE, READING_SCHEMA
 from isotherm.sinks import BatchLog, MaxTable
-from isotherm.sources.text import number_selected_lines
 from isotherm.sources.csv import CSV_QUOTING
+from isotherm.sources.text import number_selected_lines
 
 MAX_COLUMN = f"max_{MEASURE}"
 
