@@ -31,9 +31,7 @@ class BatchLog:
 
     def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log")
-            log.limit(1).collect()
-            return log
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log")
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
                 return None
