@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.decontamination import mark_contamination
 from isotherm.llm.quality import judge
 from isotherm.llm.sharding import assign_shards
+from isotherm.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +40,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge(_table(spark, folder, "documents").select("doc_id", "source", "text"), "source").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document: three-word shingles, three bits."""
+    found = near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
