@@ -22,23 +22,26 @@ MOST_IN_TASK = 4096
 MOST_LINKS = 1_000_000
 
 
-def dealt_by_cell(rows: DataFrame) -> DataFrame:
-    """Deal ``rows`` out by cell, each cell of over ``MOST_IN_TASK`` rows in blocks.
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Add ``block`` to ``rows``, splitting each cell of over ``MOST_IN_TASK`` rows.
 
-    The members of a large cell are dealt into blocks, and each pair of blocks meets in a task of
-    its own, so every pair of rows is still compared. ``rows`` is read twice.
+    The members of a large cell are dealt into blocks, and each pair of blocks becomes a block of
+    its own, so every pair of rows still meets. ``rows`` is read twice.
     """
     sizes = rows.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > MOST_IN_TASK)
     large = stored(sizes.select("cell", F.ceil(F.col("size") / MOST_IN_TASK).cast("int").alias("blocks")), "large-cells")
     if large.isEmpty():
-        blocked = rows.withColumn("block", F.lit(0).cast("long"))
-    else:
-        own = F.pmod(F.xxhash64("member"), F.col("blocks"))
-        split = rows.join(broadcast_up_to(large, 100_000), "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        split = split.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        block = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
-        blocked = split.withColumn("block", block.cast("long")).drop("blocks", "own", "other")
-    return blocked.repartition(shuffle_partitions(rows.sparkSession), "cell", "block")
+        return rows.withColumn("block", F.lit(0).cast("long"))
+    own = F.pmod(F.xxhash64("member"), F.col("blocks"))
+    split = rows.join(broadcast_up_to(large, 100_000), "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    split = split.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
+    return split.withColumn("block", block.cast("long")).drop("blocks", "own", "other")
+
+
+def dealt(blocked: DataFrame) -> DataFrame:
+    """Bring the rows of each block of a cell together."""
+    return blocked.repartition(shuffle_partitions(blocked.sparkSession), "cell", "block")
 
 
 def gathered(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:

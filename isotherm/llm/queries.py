@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.decontamination import mark_contamination
+from isotherm.llm.lines import repeated_lines
 from isotherm.llm.quality import judge
 from isotherm.llm.sharding import assign_shards
 from isotherm.llm.simhash import near_duplicates
@@ -46,3 +47,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document: three-word shingles, three bits."""
     found = near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of lines and the places of those that repeat an earlier line of the corpus."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    lines = documents.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"))
+    found = repeated_lines(documents).withColumnRenamed("doc_id", "_doc_id")
+    joined = lines.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+    repeated = F.coalesce("repeated", F.array().cast("array<int>"))
+    return joined.select("doc_id", "n_lines", F.size(repeated).cast("long").alias("n_repeated"), repeated.alias("repeated_lines"))

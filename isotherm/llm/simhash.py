@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.cells import dealt_by_cell, gathered, links_in_cells
+from isotherm.llm.cells import dealt, gathered, in_blocks, links_in_cells
 from isotherm.llm.components import components
 from isotherm.llm.tables import stored
 
@@ -87,7 +87,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
             yield links_in_cells(table, lambda i, j: np.bitwise_count(value[i] ^ value[j]) <= max_bits)
 
     rows = prints.mapInArrow(placed, "cell long, member long, home boolean")
-    return dealt_by_cell(rows).mapInArrow(compared, "left long, right long")
+    return dealt(in_blocks(rows)).mapInArrow(compared, "left long, right long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
