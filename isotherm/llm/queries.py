@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.decontamination import mark_contamination
 from isotherm.llm.lines import repeated_lines
+from isotherm.llm.packing import pack_documents
+from isotherm.llm.planes import read_token_file, write_token_file
 from isotherm.llm.quality import judge
 from isotherm.llm.sharding import assign_shards
 from isotherm.llm.simhash import near_duplicates
+from isotherm.llm.tables import new_path
+from isotherm.llm.tokens import EncoderSource, tokenizer_file
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +61,16 @@ def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     joined = lines.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
     repeated = F.coalesce("repeated", F.array().cast("array<int>"))
     return joined.select("doc_id", "n_lines", F.size(repeated).cast("long").alias("n_repeated"), repeated.alias("repeated_lines"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents in byte planes, and return where each one lies in the files."""
+    path = new_path(spark, "token-ids")
+    write_token_file(_table(spark, folder, "documents"), EncoderSource(spark, tokenizer_file("word_bpe_49k.json"), end_id=1), path)
+    return read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    source = EncoderSource(spark, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return pack_documents(_table(spark, folder, "documents"), source, 1024)
