@@ -13,26 +13,62 @@ from tokenizers import Tokenizer
 #: A single space between two characters that are not white space. Tokenizers that split words at
 #: white space never join what stands on its two sides, so the parts can be encoded on their own.
 CUT = re.compile(r" (?<=\S )(?=\S)")
-#: Parts that an encoder remembers before it starts anew, and characters of the longest such part.
-MOST_KNOWN, LONGEST_KNOWN = 300_000, 48
+#: A word of Latin letters, the punctuation after it, and the next line's word: three parts again.
+LETTERS = [chr(code) for code in range(0x41, 0x100) if chr(code).isalpha() and chr(code) not in "ªµº"]
+LETTER = f"[{''.join(LETTERS)}]"
+WORD = re.compile(rf"(\n?{LETTER}+)([.,;:!?]*)(\n{LETTER}.*)?", re.DOTALL)
+#: Parts that an encoder remembers twice over, and characters of the longest such part.
+MOST_KNOWN, LONGEST_KNOWN = 500_000, 48
 
 
 class Encoder(dict):
-    """Maps a part of a text, without the space before it, to its ids as little-endian 32-bit numbers."""
+    """Maps a part of a text to its ids as little-endian 32-bit numbers.
+
+    A part stands after a space, which is left out, or begins with the line end before it. When
+    memory is full, what was not used since it last was is forgotten.
+    """
 
     def __init__(self, definition: str, end_id: int):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.end = array("I", [end_id]).tobytes()
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+        self.line_end = self.encoded("\n")
+        self.symbols = str.maketrans({letter: self._symbols(letter) for letter in LETTERS})
+        self.space = self._symbols(" a").removesuffix(self._symbols("a"))
+
+    def _symbols(self, text: str) -> str:
+        """``text`` as the model's own alphabet writes it."""
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _word(self, word: str, before: str) -> bytes:
+        """Ids of a word of ``LETTERS``, which is a single word to the tokenizer, from its model alone."""
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(before + word.translate(self.symbols))]).tobytes()
 
     def encoded(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _new(self, part: str) -> bytes:
+        found = WORD.fullmatch(part)
+        if not found:
+            return self.encoded(part if part[0] == "\n" else " " + part)
+        if found[1] == part:
+            return self.line_end + self._word(part[1:], "") if part[0] == "\n" else self._word(part, self.space)
+        if found[2] not in self.marks:
+            if len(self.marks) > 1000:
+                self.marks = {"": b""}
+            self.marks[found[2]] = self.encoded(found[2])
+        return self[found[1]] + self.marks[found[2]] + (self[found[3]] if found[3] else b"")
+
     def __missing__(self, part: str) -> bytes:
-        ids = self.encoded(" " + part)
+        ids = self.older.get(part) or self._new(part)
         if len(part) <= LONGEST_KNOWN:
             if len(self) >= MOST_KNOWN:
+                self.older = dict(self)
                 self.clear()
             self[part] = ids
         return ids

@@ -26,16 +26,17 @@ def _whole(name):
 
 def _texts():
     rng = random.Random(2)
-    parts = ["word", "É", "é", "́", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "​", "'s", "don't", "12", "<|endoftext|>", "ΑΣ", "İ", "🙂", "...", "\x00", " "]
+    parts = ["word", "É", "é", "́", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "​", "'s", "don't", "12", "<|endoftext|>", "end.\nNext,", "a\nb", ".", "?!", "Ā", "ªµº", "ÀÖØöøÿß×÷", "ELSEwhere", "reelection's", "ΑΣ", "İ", "🙂", "...", "\x00", " "]
     return [None, "", " ", " a ", "x" * 5000, *("".join(rng.choice(parts) + rng.choice(("", " ")) for _ in range(rng.randint(1, 30))) for _ in range(1500))]
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_parts_give_the_ids_of_the_whole_text(name):
+def test_parts_give_the_ids_of_the_whole_text(spark, data_dir, name):
     whole = _whole(name)
     with open(tokenizer_file(name), encoding="utf-8") as file:
         encoder = Encoder(file.read(), FILES[name])
-    for text in _texts():
+    stored = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text").collect()
+    for text in [*_texts(), *(row.text for row in stored)]:
         assert encoder.document(text) == whole(text), repr(text)
 
 
