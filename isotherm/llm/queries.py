@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.decontamination import mark_contamination
+from isotherm.llm.licences import find_licences
 from isotherm.llm.lines import repeated_lines
 from isotherm.llm.packing import pack_documents
 from isotherm.llm.planes import read_token_file, write_token_file
@@ -74,3 +75,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     source = EncoderSource(spark, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return pack_documents(_table(spark, folder, "documents"), source, 1024)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence sentences and the licences they state, for each document that holds any."""
+    return find_licences(_table(spark, folder, "documents"))
