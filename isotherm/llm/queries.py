@@ -9,6 +9,7 @@ from isotherm.llm.decontamination import mark_contamination
 from isotherm.llm.licences import find_licences
 from isotherm.llm.lines import repeated_lines
 from isotherm.llm.packing import pack_documents
+from isotherm.llm.passages import without_repeated_passages
 from isotherm.llm.planes import read_token_file, write_token_file
 from isotherm.llm.quality import judge
 from isotherm.llm.sharding import assign_shards
@@ -80,3 +81,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence sentences and the licences they state, for each document that holds any."""
     return find_licences(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 13 words that an earlier one has."""
+    found = without_repeated_passages(_table(spark, folder, "documents"), 13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
