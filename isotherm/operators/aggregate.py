@@ -86,14 +86,15 @@ def group_rows_chunked(
 
     The scalable form of ``group_rows`` for keys too large for one task: the
     bags of one key, taken together, hold exactly its member rows. A chunk is a
-    run of ``max_rows`` consecutive rows of one input task, so chunks are formed
-    where the rows already are, a hot key spreads over many reducers, and a
+    run of ``max_rows`` rows of one input task in key order, so chunks are formed
+    where the rows already are, full whatever order they come in, a hot key spreads over many reducers, and a
     retried task forms the same chunks again. ``chunk`` identifies the bag
     within its key; its values are not consecutive.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
     member = F.struct(*[F.col(c) for c in df.columns])
+    df = df.sortWithinPartitions(*keys)
     run = F.floor(F.monotonically_increasing_id() / F.lit(max_rows)).cast("long")
     tagged = df.select(*[F.col(k) for k in keys], run.alias("_chunk"), member.alias("_member"))
     return tagged.groupBy(*keys, "_chunk").agg(F.collect_list("_member").alias(rows)).select(

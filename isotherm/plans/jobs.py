@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +30,7 @@ from isotherm.operators import (
 from isotherm.operators.validate import line_accepted
 from isotherm.plans import policies
 from isotherm.schema import COLUMNS, KEYS, LENIENT_COLUMNS, LENIENT_KEYS, MEASURE, READING_SCHEMA, TEXT_SCHEMA, to_ddl
-from isotherm.sinks import read_csv_output, read_json_output, write_csv, write_csv_tuples, write_json
+from isotherm.sinks import read_csv_output, read_json_output, write_csv, write_csv_tuples, write_once, write_json
 from isotherm.sources import CSV_QUOTING, read_csv_checked, read_lines, read_positioned_lines
 from isotherm.sources.text import number_selected_lines
 
@@ -165,17 +164,17 @@ def max_records(spark: SparkSession, input_path: Paths, output_path: str) -> Dat
     )
 
 
-def max_lenient(spark: SparkSession, input_path: Paths, output_path: str, parts: int = TUPLE_OUTPUT_PARTS) -> DataFrame:
+def max_lenient(
+    spark: SparkSession, input_path: Paths, output_path: str, result_path: str | None = None, parts: int = TUPLE_OUTPUT_PARTS
+) -> DataFrame:
     """Lenient read, per-key maximum, headerless CSV with the key as one ``(City,Country)`` field.
 
     The output is spread over ``parts`` part files. Returns ``group`` and
     ``max_AverageTemperature``. The written key text cannot always be split
-    back, so the per-key result is persisted (memory, then disk) while it is
-    written and returned from there: consuming it does not scan the input
-    again, and blocks lost with an executor are recomputed. Call
-    ``unpersist()`` on it when done.
+    back, so the per-key result is first written as Parquet to ``result_path``
+    (by default ``output_path`` with ``-groups`` added) and returned from there.
     """
-    result = lenient_maxima(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
+    result = write_once(lenient_maxima(spark, input_path), result_path or f"{output_path.rstrip('/')}-groups")
     write_csv_tuples(result, output_path, parts=parts, keys=["group"])
     return result
 

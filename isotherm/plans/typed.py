@@ -6,7 +6,6 @@ the column selection down, so only the key and measure columns are read.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from isotherm.operators import (
 from isotherm.plans.jobs import AVG_COLUMN, MAX_COLUMN, TUPLE_OUTPUT_PARTS, strict_line_check
 from isotherm.operators.validate import line_accepted
 from isotherm.schema import HEADER, KEYS, MEASURE, TEXT_SCHEMA, to_ddl
-from isotherm.sinks import write_csv_tuples
+from isotherm.sinks import write_csv_tuples, write_once
 
 READINGS_TABLE = "city_readings"
 LINES_TABLE = "reading_lines"
@@ -73,12 +72,12 @@ def max_lenient_typed_text(spark: SparkSession, tables_dir: str, output_path: st
 
     With ``output_path`` the result is also written as headerless CSV, the key
     text as one field, spread over five part files; the per-key result is then
-    persisted (memory, then disk) so that the write and the caller share one
-    computation. Call ``unpersist()`` on it when done.
+    first written as Parquet beside it, to ``output_path`` with ``-groups``
+    added, and returned from there.
     """
     nested = group_max_nested(readings(spark, tables_dir), KEYS, MEASURE, MAX_COLUMN)
     if output_path is not None:
-        nested = nested.persist(StorageLevel.MEMORY_AND_DISK)
+        nested = write_once(nested, f"{output_path.rstrip('/')}-groups")
         write_csv_tuples(nested, output_path, parts=TUPLE_OUTPUT_PARTS, keys=["group"])
     text = tuple_text(*[F.col(f"group.{k}") for k in KEYS])
     return nested.select("group", text.alias("group_text"), MAX_COLUMN)

@@ -8,6 +8,7 @@ from isotherm.sinks.files import (
     write_csv,
     write_csv_tuples,
     write_json,
+    write_once,
 )
 from isotherm.sinks.keyed_table import MaxTable
 
@@ -20,4 +21,5 @@ __all__ = [
     "write_csv",
     "write_csv_tuples",
     "write_json",
+    "write_once",
 ]

@@ -18,12 +18,18 @@ from pyspark.sql import types as T
 from isotherm.sinks.files import write_json
 
 _LOG_SCHEMA = T.StructType(
-    [T.StructField("batch", T.LongType(), False), T.StructField("output", T.StringType(), False)]
+    [
+        T.StructField("source", T.StringType(), True),
+        T.StructField("batch", T.LongType(), False),
+        T.StructField("output", T.StringType(), False),
+    ]
 )
 
 
 class BatchLog:
-    """JSON-lines outputs, one per batch id, under ``path``."""
+    """JSON-lines outputs, one per source and batch id, under ``path``.
+
+    Each stream that writes here numbers its own batches, so it names itself as the source."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,23 +43,28 @@ class BatchLog:
                 return None
             raise
 
-    def committed(self, batch: int) -> bool:
+    def committed(self, batch: int, source: str = "") -> bool:
         log = self._log()
-        return log is not None and bool(log.where(F.col("batch") == batch).limit(1).collect())
+        same = (F.col("batch") == batch) & (F.coalesce("source", F.lit("")) == source)
+        return log is not None and not log.where(same).isEmpty()
 
-    def write(self, df: DataFrame, batch: int) -> None:
+    def write(self, df: DataFrame, batch: int, source: str = "") -> None:
         """Write ``df`` as the output of ``batch`` unless that batch is already committed."""
-        if self.committed(batch):
+        if self.committed(batch, source):
             return
         output = f"{self.path}/batches/{batch:020d}-{uuid.uuid4().hex}"
         write_json(df, output)
-        entry = self.spark.createDataFrame([(int(batch), output)], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(source, int(batch), output)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def read(self, schema: T.StructType) -> DataFrame:
         """All committed outputs, one per batch, read with ``schema``."""
         log = self._log()
-        outputs = [] if log is None else [r[0] for r in log.groupBy("batch").agg(F.min("output")).select("min(output)").collect()]
-        if not outputs:
+        if log is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json(outputs)
+        folder = r"/batches/([^/]+)/[^/]*$"
+        outputs = log.groupBy("source", "batch").agg(F.min("output").alias("output"))
+        outputs = outputs.select(F.regexp_extract(F.concat("output", F.lit("/")), folder, 1).alias("_folder"))
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).json(f"{self.path}/batches")
+        rows = rows.withColumn("_folder", F.regexp_extract("_metadata.file_path", folder, 1))
+        return rows.join(outputs, "_folder", "left_semi").select(*schema.names)

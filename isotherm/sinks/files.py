@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm.functions import tuple_text
 from isotherm.sources.csv import CSV_QUOTING
 
 
+# Stands for a quoted empty field while CSV is read, since the reader takes both kinds for null.
+_EMPTY = "\u0000"
+
+
 def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
@@ -72,11 +77,20 @@ def write_csv_tuples(
     write_csv(out, path, header=False, overwrite=overwrite)
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new Parquet folder and read from there, so that later uses share one run."""
+    df.write.mode(_mode(False)).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_json_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON lines back with an explicit schema, since null fields were left out."""
     return spark.read.schema(schema).json(path)
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headerless CSV output back with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_QUOTING).option("nullValue", "").option("header", False).csv(path)
+    """Read headerless CSV output back with an explicit schema; quoted empty fields are empty, others null."""
+    reader = spark.read.schema(schema).options(**CSV_QUOTING).option("nullValue", "").option("emptyValue", _EMPTY)
+    rows = reader.option("header", False).csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({name: F.when(rows[name] != _EMPTY, rows[name]).when(rows[name] == _EMPTY, "") for name in texts})

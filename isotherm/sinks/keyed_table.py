@@ -40,16 +40,12 @@ class MaxTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.value = value
-        # The snapshot this object committed last; a table has one writer at a time.
-        self._committed: tuple[int, str] | None = None
 
     @property
     def _log_path(self) -> str:
         return f"{self.path}/log"
 
     def _latest(self) -> tuple[int, str] | None:
-        if self._committed is not None:
-            return self._committed
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
             rows = log.orderBy(F.desc("version"), F.desc("committed_at")).limit(1).collect()
@@ -73,16 +69,16 @@ class MaxTable:
             return self.spark.createDataFrame([], T.StructType(fields))
         return self.spark.read.parquet(latest[1])
 
-    def upsert(self, batch: DataFrame, version: int | None = None) -> None:
+    def upsert(self, batch: DataFrame) -> None:
         """Merge a batch of rows (keys and value) into the table and commit a new snapshot.
 
         A new key is inserted; a known key keeps the larger of its stored and
         batch values, null only when both are null. Keys absent from the batch
-        are unchanged. ``version`` defaults to one past the current version.
+        are unchanged. Versions go on from the log, whichever stream writes; a
+        table has one writer at a time.
         """
         latest = self._latest()
-        if version is None:
-            version = 0 if latest is None else latest[0] + 1
+        version = 0 if latest is None else latest[0] + 1
         rows = batch.select(*[F.col(k) for k in self.keys], F.col(self.value))
         if latest is not None:
             rows = self.spark.read.parquet(latest[1]).select(*self.keys, self.value).unionByName(rows)
@@ -93,4 +89,3 @@ class MaxTable:
             [(int(version), snapshot)], "version BIGINT, snapshot STRING"
         ).select("version", "snapshot", F.current_timestamp().alias("committed_at"))
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        self._committed = (int(version), snapshot)

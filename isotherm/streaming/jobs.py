@@ -39,6 +39,9 @@ from isotherm.sources.csv import CSV_QUOTING
 from isotherm.sources.text import number_selected_lines
 
 MAX_COLUMN = f"max_{MEASURE}"
+# Files count however old they are: a hundred years. The stream keeps the name of every file it has
+# seen in the driver's memory and its checkpoint, some hundred bytes each.
+MAX_FILE_AGE = "36500d"
 
 
 def strict_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,7 +54,7 @@ def strict_file_stream(spark: SparkSession, path: str, max_files_per_trigger: in
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("columnPruning", False)
-        .option("recursiveFileLookup", True)
+        .option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -60,7 +63,7 @@ def strict_file_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 def zero_fill_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming comma-split zero-fill read of arriving files; short lines and bad numbers fail."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return fill_missing_measure(split_fields(reader.load(path), COLUMNS), MEASURE, MEASURE, 0.0)
@@ -82,7 +85,7 @@ def keep_max_current(
     maxima = group_max(readings, keys, measure, table.value)
     writer = (
         maxima.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -100,7 +103,7 @@ def upsert_batches(
     """Start a stateless stream that merges each micro-batch's per-key maxima into ``table``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(group_max(batch, keys, measure, table.value), batch_id)
+        table.upsert(group_max(batch, keys, measure, table.value))
 
     writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -154,7 +157,7 @@ REJECTED_SCHEMA = T.StructType(
 
 def positioned_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming text lines of arriving files with their file and file-split offset."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(
@@ -193,8 +196,8 @@ def max_strict_quarantine_stream(
             rejected = numbered.where((F.col("line_no") > 0) & ~verdict)
             accepted = parse_quoted_fields(numbered.where(verdict).select("value"), COLUMNS)
             readings = accepted.select(*KEYS, F.col(MEASURE).try_cast("double").alias(MEASURE))
-            quarantine.write(rejected, batch_id)
-            table.upsert(group_max(readings, KEYS, MEASURE, table.value), batch_id)
+            quarantine.write(rejected, batch_id, checkpoint_path)
+            table.upsert(group_max(readings, KEYS, MEASURE, table.value))
         finally:
             numbered.unpersist()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from isotherm.plans import jobs, policies
 from isotherm.schema import LENIENT_COLUMNS
 
-from conftest import write_file
+from rows_and_files import write_file
 from fixtures import (
     DROP_MISSING_MAX,
     GOLDEN,
@@ -83,7 +83,6 @@ def test_max_strict_csv_quotes(spark, golden, workdir):
 def test_max_lenient_tuple_csv(spark, golden, workdir):
     out = os.path.join(workdir, "out")
     result = jobs.max_lenient(spark, golden, out)
-    assert result.is_cached
     assert result.columns == ["group", "max_AverageTemperature"]
     got = {(r["group"]["City"], r["group"]["Country"]): r["max_AverageTemperature"] for r in result.collect()}
     assert got == LENIENT_MAX
@@ -167,3 +166,21 @@ def test_policy_comparison_matches_composed_jobs(spark, golden, workdir):
     composed = jobs.policy_comparison_composed(spark, golden)
     assert fused.columns == composed.columns
     assert sorted(map(tuple, fused.collect()), key=repr) == sorted(map(tuple, composed.collect()), key=repr)
+
+
+def test_max_lenient_sees_files_that_came_since(spark, workdir):
+    from rows_and_files import write_file
+
+    folder = os.path.join(workdir, "in")
+    for run, value in enumerate(("1.0", "2.0")):
+        write_file(folder, f"{run}.csv", [f"1900-01-01,{value},0.1,A,B,1N,1E"])
+        result = jobs.max_lenient(spark, folder, os.path.join(workdir, f"out{run}"))
+        assert [row["max_AverageTemperature"] for row in result.collect()] == [float(value)]
+
+
+def test_csv_output_keeps_empty_and_missing_keys_apart(spark, workdir):
+    from isotherm.sinks import read_csv_output, write_csv
+
+    rows = spark.createDataFrame([("", "X", 1.0), (None, "X", 2.0), ("A", "", None)], "City STRING, Country STRING, m DOUBLE")
+    write_csv(rows, os.path.join(workdir, "out"))
+    assert set(map(tuple, read_csv_output(spark, os.path.join(workdir, "out"), rows.schema).collect())) == set(map(tuple, rows.collect()))

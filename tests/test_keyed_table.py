@@ -31,9 +31,9 @@ def test_reapplying_a_batch_changes_nothing(spark, workdir):
     path = os.path.join(workdir, "t")
     batch = spark.createDataFrame([("A", "X", 1.0), ("B", "X", float("nan"))], SCHEMA)
     table = MaxTable(spark, path, ["City", "Country"], "max_AverageTemperature")
-    table.upsert(batch, 0)
+    table.upsert(batch)
     before = rows(table)
-    MaxTable(spark, path, ["City", "Country"], "max_AverageTemperature").upsert(batch, 0)
+    MaxTable(spark, path, ["City", "Country"], "max_AverageTemperature").upsert(batch)
     after = rows(MaxTable(spark, path, ["City", "Country"], "max_AverageTemperature"))
     assert after.keys() == before.keys() and after[("A", "X")] == 1.0
 
@@ -50,3 +50,13 @@ def test_failed_batch_leaves_table_unchanged(spark, workdir):
         table.upsert(failing)
     fresh = MaxTable(spark, path, ["City", "Country"], "max_AverageTemperature")
     assert rows(fresh) == {("A", "X"): 1.0} and fresh.version() == 0
+
+
+def test_two_writers_take_turns(spark, workdir):
+    def table():
+        return MaxTable(spark, os.path.join(workdir, "t"), ["City", "Country"], "max_AverageTemperature")
+
+    first, second = table(), table()
+    for writer, city in ((first, "A"), (first, "B"), (second, "C"), (first, "D")):
+        writer.upsert(spark.createDataFrame([(city, "X", 1.0)], SCHEMA))
+    assert set(rows(table())) == {(city, "X") for city in "ABCD"}

@@ -8,7 +8,7 @@ import unicodedata
 from isotherm.plans import jobs
 from isotherm.schema import HEADER
 
-from conftest import write_file
+from rows_and_files import write_file
 
 COMPOSED = unicodedata.normalize("NFC", "Århus")
 DECOMPOSED = unicodedata.normalize("NFD", "Århus")

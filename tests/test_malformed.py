@@ -9,7 +9,7 @@ import pytest
 from isotherm.plans import jobs
 from isotherm.schema import HEADER
 
-from conftest import write_file
+from rows_and_files import write_file
 from fixtures import MALFORMED
 
 POLICIES = {

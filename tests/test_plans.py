@@ -8,7 +8,7 @@ import pytest
 
 from isotherm.plans import jobs, typed
 
-from conftest import write_file
+from rows_and_files import write_file
 from fixtures import GOLDEN
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from isotherm.plans import jobs
 from isotherm.schema import HEADER
 
-from conftest import write_file
+from rows_and_files import write_file
 
 # Made-up key parts; some need CSV quoting, one is an upper-case twin.
 CITIES = ["Alpha", "alpha", "ALPHA", "Bé", "Ce, Dee", 'Quote "Q"', "x" * 120]

@@ -11,7 +11,7 @@ from isotherm.schema import HEADER
 from isotherm.sinks import MaxTable
 from isotherm.streaming import max_merge_upsert, max_strict_stream, max_zero_fill_stream
 
-from conftest import write_file
+from rows_and_files import write_file
 from fixtures import GOLDEN
 
 # Made-up by-city files that arrive one after another.
@@ -115,3 +115,27 @@ def test_batch_log_writes_a_batch_once(spark, workdir):
     log.write(rows, 0)
     log.write(rows.selectExpr("'b' AS v", "2 AS n"), 1)
     assert sorted(map(tuple, log.read(rows.schema).collect())) == [("a", 1), ("b", 2)]
+
+
+def test_batch_log_keeps_the_batches_of_each_source(spark, workdir):
+    from isotherm.sinks import BatchLog
+
+    for source in ("one", "two", "one"):
+        log = BatchLog(spark, os.path.join(workdir, "log"))
+        log.write(spark.createDataFrame([(source,)], "v STRING"), 0, source)
+    assert sorted(row.v for row in log.read(spark.createDataFrame([], "v STRING").schema).collect()) == ["one", "two"]
+
+
+def test_old_files_and_a_second_checkpoint_count(spark, workdir):
+    arrivals, table = os.path.join(workdir, "in"), os.path.join(workdir, "table")
+    write_file(arrivals, *ARRIVALS[0])
+    max_strict_stream(spark, arrivals, table, os.path.join(workdir, "first"))
+    old = write_file(arrivals, *ARRIVALS[2])
+    os.utime(old, (1_000_000_000, 1_000_000_000))
+    expected = as_dict(jobs.strict_maxima(spark, arrivals))
+    assert as_dict(max_strict_stream(spark, arrivals, table, os.path.join(workdir, "first"))) == expected
+    more = os.path.join(workdir, "more")
+    write_file(more, *ARRIVALS[3])
+    result = as_dict(max_strict_stream(spark, more, table, os.path.join(workdir, "second")))
+    assert result == expected | as_dict(jobs.strict_maxima(spark, more)) | {k: v for k, v in result.items() if k in expected}
+    assert set(result) == set(expected) | set(as_dict(jobs.strict_maxima(spark, more)))

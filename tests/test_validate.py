@@ -13,7 +13,7 @@ from isotherm.plans import jobs
 from isotherm.schema import HEADER
 from isotherm.sources import number_selected_lines, read_positioned_lines
 
-from conftest import write_file
+from rows_and_files import write_file
 
 # Made-up upload lines for the tests, one quirk each.
 LINES = [
