@@ -35,8 +35,8 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
 
 
-def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
-    return numbered.join(broadcast_up_to(dropped, 1_000_000), "row", "left_anti").select("document.*")
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(broadcast_up_to(dropped, 1_000_000), "row", "left_anti").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -48,11 +48,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, folde
 
 
 def drop_contaminated_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    numbered = _numbered(documents)
+    """Drop documents that hold a passage of a benchmark item.
+
+    Rows are told apart by the hash of id and text, since equal rows get the same verdict.
+    """
+    hashed = documents.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("document"))
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    found = mark_contamination(numbered.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")), items)
-    return _without(numbered, found.where("n_hit > 0").select(F.col("doc_id").alias("row")))
+    found = mark_contamination(hashed.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")), items)
+    return _without(hashed, found.where("n_hit > 0").select(F.col("doc_id").alias("row")))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
