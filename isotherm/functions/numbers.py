@@ -1,7 +1,9 @@
 """Text-to-number expressions with an explicit policy for text that is not a number.
 
 Numbers are read the way the JVM reads a double: surrounding code points up to
-U+0020 are ignored. The policies do not depend on the session's ANSI setting.
+U+0020 are ignored. Only decimal numbers count: words such as NaN or Inf, hexadecimal
+digits and type letters (``1.5f``) are text that is not a number. The policies do not
+depend on the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -13,16 +15,21 @@ from pyspark.sql import types as T
 from isotherm.functions.text import _col, equals_ignore_case, is_blank
 
 
+# A character that no decimal number holds.
+_NOT_DECIMAL = r"[^0-9eE+.\x00-\x20-]"
+
+
 def parse_double_or_null(c: Column | str) -> Column:
-    """The text as a double, null when it is not a number."""
-    return _col(c).try_cast("double")
+    """The text as a double, null when it is not a decimal number."""
+    text = _col(c)
+    return F.when(~text.rlike(_NOT_DECIMAL), text.try_cast("double"))
 
 
 def parse_double_or_fail(c: Column | str, what: str = "measure") -> Column:
     """The text as a double; null stays null; any other text fails the query."""
     text = _col(c)
     message = F.concat(F.lit(f"Malformed {what}: '"), text, F.lit("'"))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), F.raise_error(message)))
+    return F.when(text.isNotNull(), F.coalesce(parse_double_or_null(text), F.raise_error(message)))
 
 
 def strict_cast(c: Column | str, data_type: T.DataType, what: str = "value") -> Column:
@@ -46,7 +53,7 @@ def measure_or_default(c: Column | str, header_word: str, default: float = 0.0)
     # first and the rarer tests run only on text that is not a number. The last
     # fallback is never reached: it only tells Spark that the column cannot be null.
     return F.coalesce(
-        text.try_cast("double"),
+        parse_double_or_null(text),
         F.when(missing, F.lit(float(default))),
         F.raise_error(message).cast("double"),
         F.lit(float(default)),

@@ -42,15 +42,16 @@ def split_literal(c: Column | str, sep: str = ",", max_fields: int | None = None
     return F.split(stripped, quoted, limit)
 
 
-# A field that opens with a double quote, runs to its closing quote (doubled quotes
-# standing for one) and ends at a separator or the end of the line.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"(?=,|\z)'
+# A field that opens with a double quote runs to its closing quote (doubled quotes standing
+# for one) and on to the next separator, or to the end of the line if nothing closes it.
+_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+(?:"[^,]*|\z)'
 
 
 def csv_field_count(c: Column | str) -> Column:
     """Number of comma-separated fields under CSV quoting, empty ones included.
 
-    Quoted fields are collapsed first, so separators inside them do not count.
+    Quoted fields are collapsed first, so separators inside them do not count. The
+    count is the one that Spark's CSV parser finds, text after a closing quote included.
     An empty text gives 0; null stays null.
     """
     text = _col(c)

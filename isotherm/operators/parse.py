@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm.functions import measure_or_default, parse_double_or_fail, parse_double_or_null, split_literal, strict_cast
-from isotherm.schema import COLUMNS, MEASURE, WeatherMeasurement, record_schema, text_schema, to_ddl
-from isotherm.sources.csv import CSV_QUOTING
+from isotherm.schema import COLUMNS, MEASURE, WeatherMeasurement, record_schema
+from isotherm.sources.csv import parse_csv_text
 
 
 def split_fields(lines: DataFrame, names: Sequence[str] = COLUMNS, sep: str = ",", col: str = "value") -> DataFrame:
@@ -29,17 +29,14 @@ def split_fields(lines: DataFrame, names: Sequence[str] = COLUMNS, sep: str = ",
 
 
 def parse_quoted_fields(
-    lines: DataFrame, names: Sequence[str] = COLUMNS, sep: str = ",", col: str = "value"
+    lines: DataFrame, names: Sequence[str] = COLUMNS, sep: str = ",", col: str = "value", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Parse each line as CSV into string columns; nothing is cast and nothing fails.
 
     Missing trailing fields and empty fields are null; extra fields are ignored.
+    Columns of ``lines`` named in ``keep`` come first.
     """
-    options = {"sep": sep, "quote": CSV_QUOTING["quote"], "escape": CSV_QUOTING["escape"], "mode": "PERMISSIVE"}
-    parsed = F.from_csv(F.col(col), to_ddl(text_schema(names)), options)
-    # The parsed row leaves through a generator: a later filter on its fields
-    # then stays above the parse instead of being rewritten to parse the line again.
-    return lines.select(F.inline(F.array(parsed)))
+    return parse_csv_text(lines, names, sep, col, keep)
 
 
 def drop_lines_containing(lines: DataFrame, token: str, col: str = "value") -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from isotherm.functions import csv_field_count
 from isotherm.functions.text import comma_count
-from isotherm.schema import READING_SCHEMA, to_ddl
-from isotherm.sources.csv import CORRUPT_COLUMN, CSV_QUOTING
+from isotherm.schema import READING_SCHEMA, text_schema, to_ddl
+from isotherm.sources.csv import CORRUPT_COLUMN, CSV_QUOTING, MAX_FIELDS, converts
 
 
 # A measure that every number parser accepts: optional minus, digits, optional decimals.
@@ -23,21 +23,23 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def strict_parse_ok(value: Column, schema: T.StructType = READING_SCHEMA) -> Column:
-    """True when Spark's strict CSV parse of the line succeeds: right field count, every field converts.
+    """True when Spark's CSV parser finds the right number of fields in the line and every field converts.
 
-    Lines without quotes whose one numeric field is empty or a plain decimal are
-    accepted without running the parser, which gives the same verdict for them;
-    every other line goes through Spark's CSV parser.
+    The checked CSV read judges by the same parser and conversions. Lines without
+    quotes whose one numeric field is empty or a plain decimal are accepted without
+    running the parser, which gives the same verdict for them.
     """
-    ddl = to_ddl(schema) + f", `{CORRUPT_COLUMN}` STRING"
+    ddl = to_ddl(text_schema([*schema.names, CORRUPT_COLUMN]))
     options = {
+        **MAX_FIELDS,
         "sep": CSV_QUOTING["sep"],
         "quote": CSV_QUOTING["quote"],
         "escape": CSV_QUOTING["escape"],
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     }
-    parsed_ok = F.from_csv(value, ddl, options)[CORRUPT_COLUMN].isNull()
+    row = F.from_csv(value, ddl, options)
+    parsed_ok = (value != "") & row[CORRUPT_COLUMN].isNull() & converts(row, schema)
     numeric = [i for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType)]
     if len(numeric) != 1:
         return parsed_ok
@@ -53,8 +55,7 @@ def strict_parse_ok(value: Column, schema: T.StructType = READING_SCHEMA) -> Col
 
 def line_accepted(value: Column, is_header: Column, schema: T.StructType = READING_SCHEMA) -> Column:
     """Verdict of the strict rules for a line that is not its file's header."""
-    n = len(schema.fields)
-    return ~is_header & (csv_field_count(value) == n) & strict_parse_ok(value, schema)
+    return ~is_header & strict_parse_ok(value, schema)
 
 
 def check_lines(lines: DataFrame, schema: T.StructType = READING_SCHEMA) -> DataFrame:
@@ -64,7 +65,6 @@ def check_lines(lines: DataFrame, schema: T.StructType = READING_SCHEMA) -> Data
     of each file is its header. The result keeps the identifying columns and
     adds ``field_count``, ``is_header`` and ``accepted``.
     """
-    n = len(schema.fields)
     counted = lines.select(
         "line_id",
         "file_name",
@@ -73,7 +73,7 @@ def check_lines(lines: DataFrame, schema: T.StructType = READING_SCHEMA) -> Data
         csv_field_count(F.col("value")).alias("field_count"),
         (F.col("line_no") == 0).alias("is_header"),
     )
-    accepted = ~F.col("is_header") & (F.col("field_count") == n) & strict_parse_ok(F.col("value"), schema)
+    accepted = line_accepted(F.col("value"), F.col("is_header"), schema)
     return counted.select(
         "line_id",
         "file_name",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isotherm.functions import is_blank, measure_or_default, parse_double_or_fail, parse_double_or_null, split_literal
+from isotherm.functions import measure_or_default, parse_double_or_fail, parse_double_or_null, split_literal
 from isotherm.operators import (
     check_lines,
     differing,
@@ -24,6 +24,7 @@ from isotherm.operators import (
     group_max,
     group_max_nested,
     group_rows,
+    group_rows_chunked,
     preview,
     side_by_side,
 )
@@ -32,6 +33,7 @@ from isotherm.plans import policies
 from isotherm.schema import COLUMNS, KEYS, LENIENT_COLUMNS, LENIENT_KEYS, MEASURE, READING_SCHEMA, TEXT_SCHEMA, to_ddl
 from isotherm.sinks import read_csv_output, read_json_output, write_csv, write_csv_tuples, write_once, write_json
 from isotherm.sources import CSV_QUOTING, read_csv_checked, read_lines, read_positioned_lines
+from isotherm.sources.csv import MAX_FIELDS
 from isotherm.sources.text import number_selected_lines
 
 Paths = str | Sequence[str]
@@ -42,7 +44,7 @@ AVG_COLUMN = f"avg_{MEASURE}"
 RECORD_MEASURE = "averageTemperature"
 RECORD_KEYS = ("city", "country")
 
-_QUOTED_OPTIONS = {"sep": CSV_QUOTING["sep"], "quote": CSV_QUOTING["quote"], "escape": CSV_QUOTING["escape"], "mode": "PERMISSIVE"}
+_QUOTED_OPTIONS = {"sep": CSV_QUOTING["sep"], "quote": CSV_QUOTING["quote"], "escape": CSV_QUOTING["escape"], "mode": "PERMISSIVE", **MAX_FIELDS}
 
 # Parts the tuple-field CSV output is spread over.
 TUPLE_OUTPUT_PARTS = 5
@@ -123,6 +125,11 @@ def lenient_groups(spark: SparkSession, path: Paths) -> DataFrame:
     return group_rows(policies.lenient_readings(spark, path, LENIENT_COLUMNS), LENIENT_KEYS)
 
 
+def lenient_groups_chunked(spark: SparkSession, path: Paths, max_rows: int = 1000) -> DataFrame:
+    """``lenient_groups`` as bags of at most ``max_rows`` lines, one row per (group, chunk), so no key has to fit in one task."""
+    return group_rows_chunked(policies.lenient_readings(spark, path, LENIENT_COLUMNS), LENIENT_KEYS, max_rows)
+
+
 # Jobs that write a sink.
 
 
@@ -249,9 +256,7 @@ def _text_policy_rows(spark: SparkSession, input_path: Paths) -> DataFrame:
     the same key, which holds for every line without quotes, the line yields a
     single row carrying all three readings; otherwise one row per key. Columns:
     the keys and one reading column per policy, null where the policy does not
-    keep the line. Blank lines are not lenient readings, as the CSV source skips them.
-    The lenient measure is read with Spark's cast, which agrees with the CSV
-    source on decimal numbers and differs only on spellings of infinity and NaN.
+    keep the line.
     """
     n = len(COLUMNS)
     lines = read_lines(spark, input_path).select("value", split_literal(F.col("value"), ",", max_fields=n).alias("_raw"))
@@ -265,7 +270,7 @@ def _text_policy_rows(spark: SparkSession, input_path: Paths) -> DataFrame:
     parts, text_measure = F.col("_parts"), F.col(MEASURE)
     split_city, split_country = parts[3], parts[4]
     zero_fill = measure_or_default(parts[1], MEASURE, 0.0)
-    lenient = F.when(~is_blank(F.col("value")), parse_double_or_null(text_measure))
+    lenient = parse_double_or_null(text_measure)
     kept = ~F.col("value").contains(MEASURE) & text_measure.isNotNull() & (text_measure != "")
     drop_missing = F.when(kept, parse_double_or_fail(text_measure, MEASURE))
     none = F.lit(None).cast("double")

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import (
+    apply_schema,
     cast_measure,
     drop_lines_containing,
     drop_missing,
@@ -86,5 +87,5 @@ def present_readings(spark: SparkSession, path: Paths) -> DataFrame:
 
 
 def drop_missing_readings(spark: SparkSession, path: Paths) -> DataFrame:
-    """``present_readings`` with the measure cast to double; a bad number fails the job."""
-    return cast_measure(present_readings(spark, path), MEASURE, on_error="fail")
+    """``present_readings`` under the declared schema; a measure that is not a number fails the job."""
+    return apply_schema(cast_measure(present_readings(spark, path), MEASURE, on_error="fail"), READING_SCHEMA)

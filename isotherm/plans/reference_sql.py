@@ -109,6 +109,45 @@ FROM city_readings GROUP BY City, Country
 """
 
 
+# One row per city and month with a usable date and a finite reading, and its anomaly.
+_ANOMALIES = """
+WITH months AS (
+  SELECT City, Country, date_trunc('month', try_cast(dt AS DATE)) AS month, avg(DISTINCT AverageTemperature) AS value
+  FROM city_readings
+  WHERE regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(dt AS DATE) IS NOT NULL AND isfinite(AverageTemperature)
+  GROUP BY ALL
+),
+anomalies AS (
+  SELECT *, value - avg(value) OVER (PARTITION BY City, Country, month(month)) AS anomaly FROM months
+)
+"""
+
+COUNTRY_ANOMALIES_SQL = f"""{_ANOMALIES}
+SELECT Country, CAST(year(month) AS INTEGER) AS year, avg(anomaly) AS anomaly, count(DISTINCT City) AS cities
+FROM anomalies GROUP BY ALL
+"""
+
+WARMING_TREND_SQL = f"""{_ANOMALIES}
+SELECT City, Country,
+       CASE WHEN count(month) > 1 THEN 120 * regr_slope(anomaly, year(month) * 12 + month(month)) END AS trend_per_decade,
+       count(month) AS months
+FROM (SELECT DISTINCT City, Country FROM city_readings) LEFT JOIN anomalies USING (City, Country) GROUP BY ALL
+"""
+
+HEAT_RECORDS_SQL = """
+WITH highs AS (
+  SELECT City, Country, CAST(date_trunc('month', try_cast(dt AS DATE)) AS DATE) AS month, max(AverageTemperature) AS AverageTemperature
+  FROM city_readings
+  WHERE regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(dt AS DATE) IS NOT NULL AND isfinite(AverageTemperature)
+  GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT *, max(AverageTemperature) OVER (PARTITION BY City, Country ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record
+  FROM highs
+) WHERE previous_record IS NULL OR AverageTemperature > previous_record
+"""
+
+
 def typed_query_sql() -> dict[str, str]:
     """Reference SQL per query name, for the queries over stored tables."""
     return {
@@ -124,4 +163,7 @@ def typed_query_sql() -> dict[str, str]:
         "strict_line_check": STRICT_LINE_CHECK_SQL,
         "reading_profile": READING_PROFILE_SQL,
         "upload_report": UPLOAD_REPORT_SQL,
+        "country_anomalies": COUNTRY_ANOMALIES_SQL,
+        "warming_trend": WARMING_TREND_SQL,
+        "heat_records": HEAT_RECORDS_SQL,
     }

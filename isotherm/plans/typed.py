@@ -125,6 +125,12 @@ def group_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_values(readings(spark, tables_dir), KEYS, MEASURE, "measures")
 
 
+def group_measures_chunked(spark: SparkSession, tables_dir: str, max_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The readings of each (City, Country) as bags of at most ``max_rows`` measures, one row per (group, chunk)."""
+    bags = group_rows_chunked(readings(spark, tables_dir).select(*KEYS, MEASURE), KEYS, max_rows)
+    return bags.select("group", "chunk", F.col(f"rows.{MEASURE}").alias("measures"))
+
+
 def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored raw lines without those that contain the measure's header word."""
     return drop_lines_containing(_table(spark, tables_dir, LINES_TABLE), MEASURE)

@@ -1,37 +1,82 @@
 """Typed CSV scans of by-city files under three policies: strict, permissive and headerless.
 
-All of them use Spark's CSV source, so files are split across tasks, only the
-needed columns are converted where the policy allows it, and nothing is
-inferred from the data. A path may name one file, a folder (searched
+All of them use Spark's CSV parser, so files are split across tasks and nothing is
+inferred from the data. Numbers are read as text first and then by the library's own
+rule, so that every policy agrees on what a decimal number is. A path may name one file, a folder (searched
 recursively) or a list of either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isotherm.schema import LENIENT_SCHEMA, READING_SCHEMA
+from isotherm.functions import parse_double_or_fail, parse_double_or_null, strict_cast
+from isotherm.schema import LENIENT_SCHEMA, READING_SCHEMA, text_schema, to_ddl
 
 # CSV quoting shared by every reader and writer: comma separator, double quotes
 # enclose a field, a doubled quote inside one stands for one quote.
 CSV_QUOTING = {"sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
+# Fields that a line may have before the parser gives up on it.
+MAX_FIELDS = {"maxColumns": "1000000"}
+
 CORRUPT_COLUMN = "_malformed_line"
 
 
-def _reader(spark: SparkSession, schema: T.StructType, recursive: bool):
+def _text_reader(spark: SparkSession, names: Sequence[str], recursive: bool):
     return (
         spark.read.format("csv")
-        .schema(schema)
-        .options(**CSV_QUOTING)
+        .schema(text_schema(names))
+        .options(**CSV_QUOTING, **MAX_FIELDS)
         .option("nullValue", "")
         .option("recursiveFileLookup", recursive)
     )
 
 
+def _converted(text: Column, data_type: T.DataType) -> Column:
+    return parse_double_or_null(text) if isinstance(data_type, T.DoubleType) else text.try_cast(data_type)
+
+
+def typed_or_fail(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns with the types of ``schema``; a value that does not convert fails the query."""
+
+    def converted(field: T.StructField) -> Column:
+        text = F.col(field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            return parse_double_or_fail(text, field.name)
+        return strict_cast(text, field.dataType, field.name)
+
+    return rows.select(*[converted(f).alias(f.name) for f in schema.fields])
+
+
+def typed_or_null(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns with the types of ``schema``; a value that does not convert is null."""
+    return rows.select(*[_converted(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def converts(row: DataFrame | Column, schema: T.StructType) -> Column:
+    """Whether every field of a row of texts is null or converts to its type in ``schema``."""
+    numbers = [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    checks = [row[name].isNull() | _converted(row[name], schema[name].dataType).isNotNull() for name in numbers]
+    return reduce(Column.__and__, checks, F.lit(True))
+
+
+def parse_csv_text(
+    lines: DataFrame, names: Sequence[str], sep: str = ",", col: str = "value", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each text line, blank ones included, as text columns after those to ``keep``; missing and empty fields are null."""
+    options = {**MAX_FIELDS, "sep": sep, "quote": CSV_QUOTING["quote"], "escape": CSV_QUOTING["escape"], "mode": "PERMISSIVE"}
+    parsed = F.from_csv(F.col(col), to_ddl(text_schema(names)), options)
+    # The parsed row leaves through a generator: a later filter on its fields
+    # then stays above the parse instead of being rewritten to parse the line again.
+    return lines.select(*keep, F.inline(F.array(parsed)))
+
+
 def _paths(path: str | Sequence[str]) -> list[str]:
     return [path] if isinstance(path, str) else list(path)
 
@@ -46,13 +91,8 @@ def read_csv_strict(
     turned off for the parser, so a ragged line fails even when its extra or
     missing fields are never read.
     """
-    return (
-        _reader(spark, schema, recursive)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("columnPruning", False)
-        .load(_paths(path))
-    )
+    reader = _text_reader(spark, schema.names, recursive).option("header", True).option("mode", "FAILFAST")
+    return typed_or_fail(reader.option("columnPruning", False).load(_paths(path)), schema)
 
 
 def read_csv_permissive(
@@ -63,7 +103,8 @@ def read_csv_permissive(
     Missing trailing fields and empty fields are null, extra fields are ignored,
     and a field that does not convert becomes null while the rest of its line is kept.
     """
-    return _reader(spark, schema, recursive).option("header", True).option("mode", "PERMISSIVE").load(_paths(path))
+    reader = _text_reader(spark, schema.names, recursive).option("header", True).option("mode", "PERMISSIVE")
+    return typed_or_null(reader.load(_paths(path)), schema)
 
 
 def read_csv_headerless(
@@ -72,9 +113,10 @@ def read_csv_headerless(
     """Quote-aware typed scan in which every line, header included, is data.
 
     Bad numbers become null, short lines are padded with nulls and extra fields
-    are ignored; nothing fails.
+    are ignored; nothing fails. A blank line is a row of nulls.
     """
-    return _reader(spark, schema, recursive).option("header", False).option("mode", "PERMISSIVE").load(_paths(path))
+    lines = spark.read.option("recursiveFileLookup", recursive).text(_paths(path))
+    return typed_or_null(parse_csv_text(lines, schema.names), schema)
 
 
 def read_csv_checked(
@@ -87,13 +129,12 @@ def read_csv_checked(
     out instead of failing the query (see ``isotherm.operators.validate`` to
     find and keep them).
     """
-    with_flag = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
-    df = (
-        _reader(spark, with_flag, recursive)
+    rows = (
+        _text_reader(spark, [*schema.names, CORRUPT_COLUMN], recursive)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("columnPruning", False)
         .load(_paths(path))
     )
-    return df.where(df[CORRUPT_COLUMN].isNull()).drop(CORRUPT_COLUMN)
+    return typed_or_null(rows.where(F.col(CORRUPT_COLUMN).isNull() & converts(rows, schema)), schema)

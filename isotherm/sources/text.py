@@ -17,6 +17,24 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], recursive: bool =
     return spark.read.option("recursiveFileLookup", recursive).text(_paths(path))
 
 
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add the file that each scanned line comes from and the byte offset of its file split.
+
+    ``file_name`` is the file's own name or, if the files lie in folders partitioned by
+    ``file_name``, the name that such a folder stands for. Folder names escape characters that
+    file systems reserve, and paths escape them again.
+    """
+    name = F.regexp_extract("_metadata.file_path", "file_name=([^/]+)/[^/]*$", 1)
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.when(name != "", name).otherwise(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "value",
+    )
+
+
 def read_positioned_lines(spark: SparkSession, path: str | Sequence[str], recursive: bool = True) -> DataFrame:
     """Text lines with the file they come from and their place in the scan.
 
@@ -24,13 +42,7 @@ def read_positioned_lines(spark: SparkSession, path: str | Sequence[str], recurs
     ``seq`` grows with the line's position inside that split. Both are stable
     across task retries, because a split is always read the same way.
     """
-    return read_lines(spark, path, recursive).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value"),
-    )
+    return with_position(read_lines(spark, path, recursive)).withColumn("seq", F.monotonically_increasing_id())
 
 
 def number_selected_lines(positioned: DataFrame, keep: Column) -> DataFrame:

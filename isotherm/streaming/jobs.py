@@ -17,15 +17,14 @@ Two shapes are offered:
   when the running maxima also feed a sink that cannot merge. Its state is
   split into ``spark.sql.shuffle.partitions`` parts fixed at the first start.
 
-``max_strict_quarantine_stream`` also numbers each micro-batch's lines per
-file and writes the rejected ones once per batch through a ``BatchLog``.
+``max_strict_quarantine_stream`` also numbers each micro-batch's rejected lines per
+file and writes them once per batch through a ``BatchLog``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,10 +32,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.operators import fill_missing_measure, group_max, parse_quoted_fields, split_fields
 from isotherm.operators.validate import line_accepted
-from isotherm.schema import COLUMNS, KEYS, MEASURE, READING_SCHEMA
+from isotherm.schema import COLUMNS, KEYS, MEASURE, READING_SCHEMA, TEXT_SCHEMA
 from isotherm.sinks import BatchLog, MaxTable
-from isotherm.sources.csv import CSV_QUOTING
-from isotherm.sources.text import number_selected_lines
+from isotherm.sources.csv import CSV_QUOTING, MAX_FIELDS, typed_or_fail, typed_or_null
+from isotherm.sources.text import number_selected_lines, with_position
 
 MAX_COLUMN = f"max_{MEASURE}"
 # Files count however old they are: a hundred years. The stream keeps the name of every file it has
@@ -48,17 +47,18 @@ def strict_file_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     """Streaming strict CSV read of arriving files: each file's header skipped, malformed lines fail."""
     reader = (
         spark.readStream.format("csv")
-        .schema(READING_SCHEMA)
-        .options(**CSV_QUOTING)
+        .schema(TEXT_SCHEMA)
+        .options(**CSV_QUOTING, **MAX_FIELDS)
         .option("nullValue", "")
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("columnPruning", False)
-        .option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
+        .option("recursiveFileLookup", True)
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return typed_or_fail(reader.load(path), READING_SCHEMA)
 
 
 def zero_fill_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -160,12 +160,7 @@ def positioned_line_stream(spark: SparkSession, path: str, max_files_per_trigger
     reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value"),
-    )
+    return with_position(reader.load(path))
 
 
 def max_strict_quarantine_stream(
@@ -178,28 +173,29 @@ def max_strict_quarantine_stream(
 ) -> DataFrame:
     """Strict per-key maximum over arriving files, rejected lines set aside instead of stopping the stream.
 
-    Each micro-batch numbers its lines per file, merges the per-key maximum of
-    the accepted ones into the keyed table and writes the rejected ones (not a
-    file's first line; seven fields with an empty or numeric measure accepted)
-    to ``quarantine_path`` once per batch. A replayed batch skips its committed
+    Each micro-batch merges the per-key maximum of the accepted lines (seven fields with
+    an empty or numeric measure) into the keyed table and writes the rejected ones, with
+    their line numbers, to ``quarantine_path`` once per batch. A file's first line is its
+    header and counts in neither. A replayed batch skips its committed
     quarantine output and merges to the same table. Returns the table's rows;
     ``BatchLog(spark, quarantine_path).read(REJECTED_SCHEMA)`` gives the set-aside lines.
     """
     table = MaxTable(spark, table_path, KEYS, MAX_COLUMN)
     quarantine = BatchLog(spark, quarantine_path)
 
+    accepted = line_accepted(F.col("value"), F.lit(False), READING_SCHEMA)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         positioned = batch.withColumn("seq", F.monotonically_increasing_id())
-        numbered = number_selected_lines(positioned, F.lit(True)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            verdict = line_accepted(F.col("value"), F.col("line_no") == 0, READING_SCHEMA)
-            rejected = numbered.where((F.col("line_no") > 0) & ~verdict)
-            accepted = parse_quoted_fields(numbered.where(verdict).select("value"), COLUMNS)
-            readings = accepted.select(*KEYS, F.col(MEASURE).try_cast("double").alias(MEASURE))
-            quarantine.write(rejected, batch_id, checkpoint_path)
-            table.upsert(group_max(readings, KEYS, MEASURE, table.value))
-        finally:
-            numbered.unpersist()
+        rejected = number_selected_lines(positioned, ~accepted).where("line_no > 0")
+        quarantine.write(rejected, batch_id, checkpoint_path)
+        used = positioned.where(accepted)
+        first_lines = positioned.where("block_start = 0").groupBy("file_path").agg(F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"))
+        without_header = first_lines.where(accepted).select("file_path", "seq")
+        if not without_header.isEmpty():
+            used = used.join(without_header, ["file_path", "seq"], "left_anti")
+        readings = typed_or_null(parse_quoted_fields(used, COLUMNS), READING_SCHEMA)
+        table.upsert(group_max(readings, KEYS, MEASURE, table.value))
 
     stream = positioned_line_stream(spark, input_path, max_files_per_trigger)
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()

@@ -61,12 +61,12 @@ ZERO_FILL_AVG = {
 # One malformed or boundary line per case, each to be placed in its own file
 # after the header. Per policy: the maximum of the line's group, or "error".
 MALFORMED = {
-    "non_numeric": ("d,abc,u,X,Y,1N,1E", {"strict": "error", "lenient": None, "zero_fill": "error", "drop_missing": "error"}),
-    "blank_measure": ("d, ,u,X,Y,1N,1E", {"strict": "error", "lenient": None, "zero_fill": 0.0, "drop_missing": "error"}),
-    "padded_measure": ("d, 1.5 ,u,X,Y,1N,1E", {"strict": 1.5, "lenient": 1.5, "zero_fill": 1.5, "drop_missing": 1.5}),
-    "header_word": ("d,averagetemperature,u,X,Y,1N,1E", {"strict": "error", "lenient": None, "zero_fill": 0.0, "drop_missing": "error"}),
-    "too_few": ("d,1.5,u,X,Y", {"strict": "error", "lenient": 1.5, "zero_fill": "error", "drop_missing": 1.5}),
-    "too_many": ("d,1.5,u,X,Y,1N,1E,z", {"strict": "error", "lenient": 1.5, "zero_fill": 1.5, "drop_missing": 1.5}),
-    "empty_last": ("d,1.5,u,X,Y,,", {"strict": 1.5, "lenient": 1.5, "zero_fill": "error", "drop_missing": 1.5}),
-    "tab_padded": ("d,\t-7.5 ,u,X,Y,1N,1E", {"strict": -7.5, "lenient": -7.5, "zero_fill": -7.5, "drop_missing": -7.5}),
+    "non_numeric": ("d,abc,u,X,Y,1N,1E", {"strict": "error", "permissive": None, "lenient": None, "zero_fill": "error", "drop_missing": "error"}),
+    "blank_measure": ("d, ,u,X,Y,1N,1E", {"strict": "error", "permissive": None, "lenient": None, "zero_fill": 0.0, "drop_missing": "error"}),
+    "padded_measure": ("d, 1.5 ,u,X,Y,1N,1E", {"strict": 1.5, "permissive": 1.5, "lenient": 1.5, "zero_fill": 1.5, "drop_missing": 1.5}),
+    "header_word": ("d,averagetemperature,u,X,Y,1N,1E", {"strict": "error", "permissive": None, "lenient": None, "zero_fill": 0.0, "drop_missing": "error"}),
+    "too_few": ("d,1.5,u,X,Y", {"strict": "error", "permissive": 1.5, "lenient": 1.5, "zero_fill": "error", "drop_missing": 1.5}),
+    "too_many": ("d,1.5,u,X,Y,1N,1E,z", {"strict": "error", "permissive": 1.5, "lenient": 1.5, "zero_fill": 1.5, "drop_missing": 1.5}),
+    "empty_last": ("d,1.5,u,X,Y,,", {"strict": 1.5, "permissive": 1.5, "lenient": 1.5, "zero_fill": "error", "drop_missing": 1.5}),
+    "tab_padded": ("d,\t-7.5 ,u,X,Y,1N,1E", {"strict": -7.5, "permissive": -7.5, "lenient": -7.5, "zero_fill": -7.5, "drop_missing": -7.5}),
 }

@@ -14,6 +14,7 @@ from fixtures import MALFORMED
 
 POLICIES = {
     "strict": jobs.strict_maxima,
+    "permissive": jobs.permissive_maxima,
     "lenient": lambda spark, path: jobs.lenient_maxima(spark, path).selectExpr("group.City", "group.Country", "max_AverageTemperature"),
     "zero_fill": jobs.zero_fill_maxima,
     "drop_missing": jobs.drop_missing_maxima,
