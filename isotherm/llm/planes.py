@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.tables import shuffle_partitions
+from isotherm.llm.tables import broadcast_up_to, shuffle_partitions
 from isotherm.llm.tokens import EncoderSource
 
 #: Ids of a block; only the last one of a part is shorter.
@@ -111,5 +111,7 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     cut = decoded(lambda piece: piece["length"] < piece["n_tokens"]).groupBy("part", "doc_id", "at", "n_tokens")
     cut = cut.agg(F.array_sort(F.collect_list(F.struct("start", "ids"))).alias("pieces"))
     joined = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
-    documents = whole.unionByName(cut.withColumn("ids", joined).drop("pieces")).join(before, "part")
+    documents = whole.unionByName(cut.withColumn("ids", joined).drop("pieces"))
+    # One row per part: sent to the documents, so that their ids need no shuffle.
+    documents = documents.join(broadcast_up_to(before, 1_000_000), "part")
     return documents.select("doc_id", (F.col("at") + F.col("before")).alias("start"), "n_tokens", "ids")
