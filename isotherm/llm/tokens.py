@@ -13,10 +13,14 @@ from tokenizers import Tokenizer
 #: A single space between two characters that are not white space. Tokenizers that split words at
 #: white space never join what stands on its two sides, so the parts can be encoded on their own.
 CUT = re.compile(r" (?<=\S )(?=\S)")
-#: A word of Latin letters, the punctuation after it, and the next line's word: three parts again.
+#: White space other than single spaces, line ends and blank lines. Texts without it are cut before
+#: every space and line end, which needs no search.
+UNUSUAL = re.compile(r"\s(?:(?<=[^ \n])|\s(?:(?<!\n\n)|\s|\Z))")
+#: A word of Latin letters, the ASCII marks after it, and the next line's word: three parts again.
+#: Apostrophes and underscores are left out, since tokenizers may join them to letters.
 LETTERS = [chr(code) for code in range(0x41, 0x100) if chr(code).isalpha() and chr(code) not in "ªµº"]
 LETTER = f"[{''.join(LETTERS)}]"
-WORD = re.compile(rf"(\n?{LETTER}+)([.,;:!?]*)(\n{LETTER}.*)?", re.DOTALL)
+WORD = re.compile(rf"(\n?{LETTER}+)([!-&(-/:-@\[-^`{{-~]*)(\n{LETTER}.*)?", re.DOTALL)
 #: Parts that an encoder remembers twice over, and characters of the longest such part.
 MOST_KNOWN, LONGEST_KNOWN = 500_000, 48
 
@@ -32,6 +36,7 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.end = array("I", [end_id]).tobytes()
         self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
@@ -47,7 +52,7 @@ class Encoder(dict):
 
     def _word(self, word: str, before: str) -> bytes:
         """Ids of a word of ``LETTERS``, which is a single word to the tokenizer, from its model alone."""
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(before + word.translate(self.symbols))]).tobytes()
+        return array("I", [token.id for token in self.model.tokenize(before + word.translate(self.symbols))]).tobytes()
 
     def encoded(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -55,7 +60,7 @@ class Encoder(dict):
     def _new(self, part: str) -> bytes:
         found = WORD.fullmatch(part)
         if not found:
-            return self.encoded(part if part[0] == "\n" else " " + part)
+            return self.encoded(part if part.startswith("\n") else " " + part)
         if found[1] == part:
             return self.line_end + self._word(part[1:], "") if part[0] == "\n" else self._word(part, self.space)
         if found[2] not in self.marks:
@@ -75,7 +80,8 @@ class Encoder(dict):
 
     def document(self, text: str | None) -> bytes:
         """Ids of a whole text and the end id; strings of special tokens are ordinary text."""
-        parts = CUT.split(text or "")
+        text = text or ""
+        parts = CUT.split(text) if UNUSUAL.search(text) else text.replace("\n", " \n").split(" ")
         return self.encoded(parts[0]) + b"".join(map(self.__getitem__, parts[1:])) + self.end
 
 
