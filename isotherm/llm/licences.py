@@ -5,80 +5,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of licence notices by identifier, as they are normalised: words of letters and digits.
-SENTENCES = {
-    "mit-release": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "apache-2-licensed": "licensed under the apache license version 2 0",
-    "apache-2-the-license": "licensed under the apache license version 2 0 the license",
-    "apache-2-comply": "you may not use this file except in compliance with the license",
-    "apache-2-obtain": "you may obtain a copy of the license at",
-    "gpl-3-work": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-redistribute-3": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-no-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
-    "bsd-redistribution": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
-    "cc-by-nc-4": "licensed under cc by nc 4 0",
-    "cc-by-4": "licensed under cc by 4 0",
-    "cc-by-sa-4": "licensed under cc by sa 4 0",
-    "mpl-2-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
-}
-#: Licences with the sentences that state them, in order and with no other known sentence between.
-RULES = [
-    ("MIT", ["mit-release"]),
-    ("MIT", ["mit-licensed"]),
-    ("MIT", ["mit-grant", "mit-notice"]),
-    ("Apache-2.0", ["apache-2-licensed"]),
-    ("Apache-2.0", ["apache-2-the-license", "apache-2-comply", "apache-2-obtain"]),
-    ("GPL-3.0-only", ["gpl-3-work"]),
-    ("GPL-2.0-or-later", ["gpl-redistribute-2", "gpl-no-warranty"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute-3", "gpl-no-warranty"]),
-    ("BSD-2-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary"]),
-    ("BSD-3-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary", "bsd-endorse"]),
-    ("ISC", ["isc-grant"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
-    ("CC-BY-4.0", ["cc-by-4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
-    ("MPL-2.0", ["mpl-2-terms"]),
-]
-#: The end of a sentence, or of a line that is one of its own.
-SENTENCE_END = r"[.;:!?]+(?=\s|$)"
+from isotherm.llm.licence_table import NAME_CUTS, NAMES, RULES, SENTENCES
+
+#: The end of a sentence; not "v. 2.0", "Name Inc. nor", "Foundation; either version" or "License: MIT".
+SENTENCE_END = r"(?i)(?:(?<!\b(?:v|inc|ltd|corp))\.|(?<!foundation);|(?<!license)(?<!identifier):|[!?])[.;:!?]*(?=\s|$)"
+#: A line without words, or one that names the holder of the copyright: no sentence runs across it.
+BREAK = r"\n[^a-z0-9\n]*(?=\n)|(?:^|\n)[^a-z0-9\n]*(?:copyright\b(?! (?:notice|holder|owner|licen|statement|and|or|law))|\(c\)|©)[^\n]*"
+#: A line that may be a sentence of its own, since it does not go on in lower case.
+LINE = r"\n(?![^a-zA-Z0-9\n]*(?-i:[a-z]))"
+#: How a sentence begins that goes on with the name of a licence. Denials and conditions do not count.
+STATEMENT = (
+    r"^(?:(?:(?:(?!(?:not|no|none|nothing|neither|nor|never|if|unless|except|whether) )[a-z0-9]+ ){1,9}?(?:is|are) )?"
+    r"(?:(?:also|hereby|dual|freely|made) ){0,2}"
+    r"(?:(?:licen[sc]ed|released|distributed|published|provided|available|offered|shared)(?: to you)? under|subject to|governed by|covered by)"
+    r"|you (?:can|may) redistribute (?:it|this [a-z]+) and or modify (?:it|this [a-z]+) under"
+    r"|(?:spdx )?licen[sc]e(?: identifier)?)"
+    r" (?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?|both )?(?:the |an? )?"
+)
+#: Between two licences of one statement.
+ALSO = r" (?:and|or) (?!later|newer|any later|at your option|revised)(?:the )?"
+
+
+def _sentences(text: Column) -> Column:
+    """The text cut at sentence ends, twice: with each line on its own, and with lines run together."""
+    by_line = F.split(text, f"{SENTENCE_END}|{LINE}")
+    joined = F.when(F.instr(text, "\n") > 0, F.split(text, f"{SENTENCE_END}|{BREAK}"))
+    return F.array(by_line, joined)
 
 
 def _normalised(sentence: Column) -> Column:
     """Words of letters and digits, without comment marks, list numbers or letters in front."""
+    sentence = F.when(F.instr(sentence, "+") > 0, F.regexp_replace(sentence, r"(?<=[0-9])\+", " or later")).otherwise(sentence)
     words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(words, "^([0-9]|[abc]) (?=redistributions|neither)", "")
+    return F.regexp_replace(words, "^(?:[0-9]|[abc]) (?=redistributions|neither)|(?<=^neither the name of ).*(?= nor the names of )", "")
 
 
-def _sentences(text: Column) -> Column:
-    """The text cut at sentence ends, twice: with each line on its own, and with lines run together."""
-    by_line = F.split(text, SENTENCE_END + r"|\n")
-    joined = F.when(F.instr(text, "\n") > 0, F.split(text, SENTENCE_END))
-    return F.array(by_line, joined)
+def _name_key(name: Column) -> Column:
+    """The form in which a licence's name is looked up, marked by "=" against other sentences."""
+    for pattern, new in NAME_CUTS:
+        name = F.regexp_replace(name, pattern, new)
+    return F.concat(F.lit("="), name)
+
+
+def _known(documents: DataFrame) -> DataFrame:
+    """(key, name, licence): known sentences, and names with the licence that a statement of them means."""
+    rows = [("", words, name, None) for name, words in SENTENCES.items()]
+    rows += [("=", words, f"{licence.lower()}-stated", licence) for licence, names in NAMES.items() for words in names]
+    known = documents.sparkSession.createDataFrame(rows, "kind string, words string, name string, licence string")
+    words = _normalised(F.col("words"))
+    return known.select(F.when(F.col("kind") == "=", _name_key(words)).otherwise(words).alias("key"), "name", "licence").distinct()
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
     """doc_id, ``sentences`` and ``licences`` of every row (doc_id, text) that holds a known sentence.
 
-    ``sentences`` are the identifiers in the order of the text; ``licences`` the sorted names whose
-    rule is met, none if sentences are out of order or missing. Where one rule begins with another,
-    only the longer one counts. Null texts hold no sentence.
+    ``sentences`` are the identifiers in the order of the text; ``licences`` the sorted names of those
+    that a sentence states ("licensed under ...") or whose rule is met, none if sentences are out of
+    order or missing. Where one rule begins with another, only the longer one counts. Null texts hold
+    no sentence.
     """
-    spark = documents.sparkSession
-    known = spark.createDataFrame([(words, name) for name, words in SENTENCES.items()], "sentence string, name string")
     longest = max(map(len, SENTENCES.values()))
     cuts = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(_sentences(F.col("text"))).alias("cut", "parts"))
     parts = cuts.select("doc_id", "row", "cut", F.posexplode("parts").alias("place", "part"))
     parts = parts.where(F.length("part").between(10, 3 * longest)).withColumn("sentence", _normalised(F.col("part")))
-    found = parts.join(F.broadcast(known), "sentence").groupBy("doc_id", "row", "cut")
-    found = found.agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "name"))), lambda at: at["name"]).alias("names"))
+    parts = parts.withColumn("sentence", F.regexp_replace("sentence", STATEMENT, "= "))
+    names = F.transform(F.split(F.substring("sentence", 2, 3 * longest), ALSO), lambda name: _name_key(F.trim(name)))
+    keys = F.when(F.col("sentence").startswith("="), names).otherwise(F.array("sentence"))
+    found = parts.select("doc_id", "row", "cut", "place", F.posexplode(keys).alias("at", "key")).join(F.broadcast(_known(documents)), "key")
+    found = found.groupBy("doc_id", "row", "cut").agg(F.array_sort(F.collect_list(F.struct("place", "at", "name", "licence"))).alias("known"))
+    found = found.withColumn("names", F.transform("known", lambda at: at["name"]))
     sequence = F.concat(F.lit(" "), F.array_join("names", " "), F.lit(" "))
     met = []
     for licence, names in RULES:
@@ -87,7 +82,8 @@ def find_licences(documents: DataFrame) -> DataFrame:
             if len(longer) > len(names) and longer[: len(names)] == names:
                 rule = F.regexp_replace(sequence, f" {' '.join(longer)}(?= )", "").contains(f" {' '.join(names)} ")
         met.append(F.when(rule, F.lit(licence)))
-    found = found.withColumn("met", F.array_compact(F.array(*met)))
+    stated = F.transform("known", lambda at: at["licence"])
+    found = found.withColumn("met", F.array_compact(F.concat(F.array(*met), stated)))
     return found.groupBy("doc_id", "row").agg(
         F.max_by("names", F.struct(F.size("names"), -F.col("cut"))).alias("sentences"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("met")))).alias("licences"),

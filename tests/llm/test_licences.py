@@ -39,3 +39,53 @@ def test_licences(spark):
     found = {row.doc_id: row.licences for row in find_licences(rows).collect()}
     assert found == {i: licences for i, (_, licences) in texts.items() if licences is not None}
     assert find_licences(rows.limit(0)).collect() == []
+
+
+HOLDER = "Copyright (c) 2020 A Name\n"
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+GPL_2 = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details."""
+GPL_3 = GPL_2.replace("software;", "software:").replace("Foundation;", "Foundation,").replace("version 2", "version 3")
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+def _licences(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.licences for row in find_licences(rows).collect()}
+    return [found.get(i, []) for i in range(len(texts))]
+
+
+def test_standard_notices(spark):
+    notices = {
+        "MIT License\n\n" + HOLDER + "\n" + MIT: "MIT",
+        "MIT License\n" + HOLDER + MIT: "MIT",
+        "ISC License\n\n" + HOLDER + "\n" + ISC: "ISC",
+        HOLDER + ISC: "ISC",
+        HOLDER + "All rights reserved.\n\n" + BSD: "BSD-2-Clause",
+        HOLDER + BSD + THIRD.replace("the copyright holder", "Some Company, Inc."): "BSD-3-Clause",
+        "# " + HOLDER + GPL_2: "GPL-2.0-or-later",
+        GPL_3: "GPL-3.0-or-later",
+        MPL: "MPL-2.0",
+        APACHE: "Apache-2.0",
+    }
+    assert _licences(spark, notices) == [[licence] for licence in notices.values()]
