@@ -19,7 +19,7 @@ STATEMENT = (
     r"(?:(?:also|hereby|dual|freely|made) ){0,2}"
     r"(?:(?:licen[sc]ed|released|distributed|published|provided|available|offered|shared)(?: to you)? under|subject to|governed by|covered by)"
     r"|you (?:can|may) redistribute (?:it|this [a-z]+) and or modify (?:it|this [a-z]+) under"
-    r"|(?:spdx )?licen[sc]e(?: identifier)?)"
+    r"|(?:this|the|all|our) (?:[a-z0-9]+ ){1,4}?(?:is|are) under|(?:spdx )?licen[sc]e(?: identifier| is)?)"
     r" (?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?|both )?(?:the |an? )?"
 )
 #: Between two licences of one statement.
@@ -37,7 +37,7 @@ def _normalised(sentence: Column) -> Column:
     """Words of letters and digits, without comment marks, list numbers or letters in front."""
     sentence = F.when(F.instr(sentence, "+") > 0, F.regexp_replace(sentence, r"(?<=[0-9])\+", " or later")).otherwise(sentence)
     words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(words, "^(?:[0-9]|[abc]) (?=redistributions|neither)|(?<=^neither the name of ).*(?= nor the names of )", "")
+    return F.regexp_replace(words, "^(?:[0-9]|[abc]) (?=redistributions|neither)|(?<=^neither the name ).*(?= nor the names of )", "")
 
 
 def _name_key(name: Column) -> Column:
@@ -49,7 +49,7 @@ def _name_key(name: Column) -> Column:
 
 def _known(documents: DataFrame) -> DataFrame:
     """(key, name, licence): known sentences, and names with the licence that a statement of them means."""
-    rows = [("", words, name, None) for name, words in SENTENCES.items()]
+    rows = [("", words, name, None) for name, wordings in SENTENCES.items() for words in wordings]
     rows += [("=", words, f"{licence.lower()}-stated", licence) for licence, names in NAMES.items() for words in names]
     known = documents.sparkSession.createDataFrame(rows, "kind string, words string, name string, licence string")
     words = _normalised(F.col("words"))
@@ -64,7 +64,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
     order or missing. Where one rule begins with another, only the longer one counts. Null texts hold
     no sentence.
     """
-    longest = max(map(len, SENTENCES.values()))
+    longest = max(len(words) for wordings in SENTENCES.values() for words in wordings)
     cuts = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(_sentences(F.col("text"))).alias("cut", "parts"))
     parts = cuts.select("doc_id", "row", "cut", F.posexplode("parts").alias("place", "part"))
     parts = parts.where(F.length("part").between(10, 3 * longest)).withColumn("sentence", _normalised(F.col("part")))
@@ -77,11 +77,11 @@ def find_licences(documents: DataFrame) -> DataFrame:
     sequence = F.concat(F.lit(" "), F.array_join("names", " "), F.lit(" "))
     met = []
     for licence, names in RULES:
-        rule = sequence.contains(f" {' '.join(names)} ")
+        rest = sequence
         for _, longer in RULES:
             if len(longer) > len(names) and longer[: len(names)] == names:
-                rule = F.regexp_replace(sequence, f" {' '.join(longer)}(?= )", "").contains(f" {' '.join(names)} ")
-        met.append(F.when(rule, F.lit(licence)))
+                rest = F.regexp_replace(rest, f" {' '.join(longer)}(?= )", "")
+        met.append(F.when(rest.contains(f" {' '.join(names)} "), F.lit(licence)))
     stated = F.transform("known", lambda at: at["licence"])
     found = found.withColumn("met", F.array_compact(F.concat(F.array(*met), stated)))
     return found.groupBy("doc_id", "row").agg(

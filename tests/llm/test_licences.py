@@ -89,3 +89,24 @@ def test_standard_notices(spark):
         APACHE: "Apache-2.0",
     }
     assert _licences(spark, notices) == [[licence] for licence in notices.values()]
+
+
+def test_usual_wordings(spark):
+    gnu = GPL_2.replace("version 2 of", "version 2.1 of").replace("General", "Lesser General")
+    texts = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        gnu: ["LGPL-2.1-or-later"],
+        GPL_3.replace("General", "Affero General"): ["AGPL-3.0-or-later"],
+        GPL_2.replace("either version 2 of the License, or\n# (at your option) any later version.", "version 2 of the License."): ["GPL-2.0-only"],
+        "License: GPLv3+": ["GPL-3.0-or-later"],
+        "This tool is released under the GPL.": ["GPL-1.0-or-later"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "All texts are available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "The data is released under CC0 1.0 Universal.": ["CC0-1.0"],
+        "This program and the accompanying materials are made available under the terms of the\nEclipse Public License v2.0 which accompanies this distribution.": ["EPL-2.0"],
+        "This project is not licensed under the MIT License.": [],
+        "The code is not\nlicensed under the MIT License.": [],
+    }
+    assert _licences(spark, texts) == list(texts.values())
