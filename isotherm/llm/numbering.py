@@ -1,11 +1,11 @@
-"""Gapless row numbers within groups of any size."""
+"""Gapless row numbers over whole tables and within groups of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.tables import shuffle_partitions
+from isotherm.llm.tables import shuffle_partitions, stored
 
 
 def number_within(table: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
@@ -32,3 +32,17 @@ def number_within(table: DataFrame, keys: list[str], order: list[str], name: str
 def range_of(number: Column, ends: list[int]) -> Column:
     """Index of the range that holds ``number``, for ranges given by their ascending exclusive ends."""
     return F.size(F.filter(F.array(*[F.lit(end).cast("long") for end in ends]), lambda end: end <= number))
+
+
+def number_all(table: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add ``name``: numbers from 0 without gaps over all rows in ascending ``order``, nulls first.
+
+    Rows that are equal in ``order`` keep the order in which they are stored. They can fill several
+    ranges of the sort, so no task gets a whole large group.
+    """
+    ordered = table.withColumn("_stored", F.monotonically_increasing_id()).orderBy(*order, "_stored").drop("_stored")
+    ordered = stored(ordered.withColumn("_range", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()), "in-order")
+    sizes = ordered.groupBy("_range").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    shifts = sizes.select("_range", (before - F.col("_first")).alias("_shift"))
+    return ordered.join(F.broadcast(shifts), "_range").withColumn(name, F.col("_place") + F.col("_shift")).drop("_range", "_place", "_shift")
