@@ -17,8 +17,10 @@ from isotherm.llm.tables import broadcast_up_to, shuffle_partitions, stored
 
 #: Insertions, deletions or changes of a character between two lines that count as one; at most 3.
 MAX_EDITS = 2
-#: Characters of the shortest line that can be a repeat; shorter ones are headings, brackets, greetings.
+#: Characters of the shortest line that may differ from what it repeats; a few edits make another word of a shorter one.
 MIN_CHARS = 20
+#: A line with more than white space in it.
+NOT_BLANK = r"\S"
 
 
 def _looked_up(documents: DataFrame, min_chars: int, max_edits: int) -> DataFrame:
@@ -82,12 +84,13 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits:
 
     Earlier means a smaller doc_id, or the same one and a smaller place. Lines are one if links of
     at most ``max_edits`` edits lead from one to the other; those under ``min_chars`` characters
-    never count. Lines are told apart by 64-bit hash. Rows with the same doc_id count as one
-    document; null texts have no lines. Documents without repeats are not returned.
+    only repeat exact copies, or nothing if they are blank. Lines are told apart by 64-bit hash.
+    Rows with the same doc_id count as one document; null texts have no lines. Documents without
+    repeats are not returned.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     same = components(near_lines(documents, min_chars, max_edits), "left", "right")
-    places = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.length("line") >= min_chars)
+    places = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.col("line").rlike(NOT_BLANK) | (F.length("line") >= min_chars))
     places = stored(places.select("doc_id", "place", F.xxhash64("line").alias("node")), "line-places")
     places = places.join(same, "node", "left").select(F.struct("doc_id", "place").alias("at"), F.coalesce("component", "node").alias("line"))
     first = places.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")

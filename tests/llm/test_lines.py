@@ -56,12 +56,12 @@ def test_near_lines_share_a_probe():
 
 
 def _expected(rows, min_chars, edits):
-    places = sorted((doc_id, place, line) for doc_id, text in rows for place, line in enumerate((text or "").split("\n")) if len(line) >= min_chars)
+    places = sorted((doc_id, place, line) for doc_id, text in rows for place, line in enumerate((text or "").split("\n")) if line.strip() or len(line) >= min_chars)
     lines = sorted({line for _, _, line in places})
     group = {line: line for line in lines}
     for a in lines:
         for b in lines:
-            if group[a] != group[b] and abs(len(a) - len(b)) <= edits and _distance(a, b) <= edits:
+            if group[a] != group[b] and min(len(a), len(b)) >= min_chars and abs(len(a) - len(b)) <= edits and _distance(a, b) <= edits:
                 old, new = sorted((group[a], group[b]), reverse=True)
                 group = {line: new if found == old else found for line, found in group.items()}
     seen, out = set(), {}
@@ -84,6 +84,12 @@ def test_documents(spark):
     assert texts == {i: t and "\n".join(line for k, line in enumerate(t.split("\n")) if k not in expected.get(i, [])) for i, t in rows}
 
 
+def test_short_lines_repeat_only_exact_copies(spark):
+    texts = ["Read more\n\n \t\nA first text", "Read more\n\n \t\nRead mode", "}\n}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.repeated for r in repeated_lines(table).collect()} == {1: [0], 2: [1]}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert without_repeated_lines(empty).collect() == []
