@@ -83,7 +83,7 @@ def _first_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
     table = pa.Table.from_batches(found)
     words = table["words"].to_pylist()
     sizes = np.array([len(w) // 4 for w in words], np.int64)
-    index = FMIndex(np.frombuffer(b"".join(words), "<u4"), sizes)
+    index = FMIndex(np.frombuffer(b"".join(words), "<u4"), sizes, max(32, 2 * size))
     windows = sizes - size + 1
     begins = np.cumsum(windows) - windows
     at = np.repeat(index.starts - begins, windows) + np.arange(windows.sum())

@@ -49,5 +49,13 @@ def test_documents(spark, data_dir):
     assert {tuple(row) for row in found} == _expected(rows, 13)
 
 
+def test_long_passages_that_differ_late(spark):
+    rng = random.Random(2)
+    shared = " ".join(f"w{i}" for i in range(45))
+    rows = [(i, f"{shared} " + " ".join(rng.choice("xy") for _ in range(8))) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(row) for row in without_repeated_passages(table, 50).collect()} == _expected(rows, 50)
+
+
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
