@@ -6,11 +6,13 @@ of one city, however many readings a city has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import csv_field_count
-from isotherm.operators import apply_schema, cast_measure, drop_lines_containing, drop_missing, parse_quoted_fields
+from isotherm.operators import apply_schema, cast_measure, drop_lines_containing, parse_quoted_fields
 from isotherm.plans.typed import LINES_TABLE, readings
 from isotherm.schema import COLUMNS, KEYS, MEASURE, READING_SCHEMA
 
@@ -79,21 +81,34 @@ def series_gaps(rows: DataFrame) -> DataFrame:
     return gaps.select(*KEYS, start.alias("gap_start"), end.alias("gap_end"), months.alias("months"))
 
 
-def readings_table(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
-    """Stored by-city lines as a typed Parquet table, one row per city and date; later lines win.
+def typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw by-city lines (``value``) as typed readings after the columns to ``keep``.
 
-    Header lines and lines without a reading are left out. A line with too few fields or a reading
-    that is not a number fails the job. Empty fields are empty texts. Later means the greater
-    file_name, then line_no, then line_id. Earlier output in ``output_path`` is replaced.
+    Header lines and lines whose reading is empty are left out. Any other line with too few fields,
+    or with a reading that is not a number, fails the query. Empty fields are empty texts.
     """
-    lines = drop_lines_containing(spark.read.parquet(f"{tables_dir.rstrip('/')}/{LINES_TABLE}.parquet"), MEASURE)
-    message = F.concat(F.lit(f"Line has fewer than {len(COLUMNS)} fields: '"), "value", F.lit("'"))
-    value = F.when(csv_field_count("value") >= len(COLUMNS), F.col("value")).otherwise(F.raise_error(message))
+    lines = drop_lines_containing(lines, MEASURE)
+    fields = lines.select(*keep, csv_field_count("value").alias("_n_fields"), F.col("value").alias("_line"), "value")
+    fields = parse_quoted_fields(fields, COLUMNS, keep=[*keep, "_n_fields", "_line"])
+    fields = fields.where((F.col("_n_fields") < 2) | (F.coalesce(MEASURE, F.lit("")) != ""))
+    message = F.concat(F.lit(f"Line has fewer than {len(COLUMNS)} fields: '"), "_line", F.lit("'"))
+    measure = F.when(F.col("_n_fields") >= len(COLUMNS), F.col(MEASURE)).otherwise(F.raise_error(message))
+    texts = {name: F.coalesce(name, F.lit("")) for name in COLUMNS if name != MEASURE}
+    return cast_measure(fields.withColumn(MEASURE, measure), MEASURE, on_error="fail").withColumns(texts).select(*keep, *COLUMNS)
+
+
+def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored by-city lines as typed readings, one row per city and date: that of the last line.
+
+    The last line has the greatest file_name, then line_no, then line_id.
+    """
+    lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/{LINES_TABLE}.parquet")
     at = F.struct("file_name", "line_no", "line_id").alias("at")
-    fields = parse_quoted_fields(lines.select(at, value.alias("value")), COLUMNS, keep=["at"])
-    typed = cast_measure(drop_missing(fields, MEASURE), MEASURE, on_error="fail")
-    texts = [name for name in COLUMNS if name != MEASURE]
-    typed = typed.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
-    last = typed.groupBy(*KEYS, "dt").agg(F.max_by(F.struct(*COLUMNS), "at").alias("last")).select("last.*")
-    apply_schema(last, READING_SCHEMA).write.mode("overwrite").parquet(output_path)
+    typed = typed_lines(lines.select(at, "value"), keep=["at"])
+    return typed.groupBy(*KEYS, "dt").agg(F.max_by(F.struct(*COLUMNS), "at").alias("last")).select("last.*")
+
+
+def readings_table(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+    """``latest_readings`` as a typed Parquet table in ``output_path``, where it replaces earlier output."""
+    apply_schema(latest_readings(spark, tables_dir), READING_SCHEMA).write.mode("overwrite").parquet(output_path)
     return spark.read.schema(READING_SCHEMA).parquet(output_path)

@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isotherm.functions import parse_double_or_fail, parse_double_or_null, strict_cast
+from isotherm.functions import is_blank, parse_double_or_fail, parse_double_or_null, strict_cast
 from isotherm.schema import LENIENT_SCHEMA, READING_SCHEMA, text_schema, to_ddl
+from isotherm.sources.text import read_lines
 
 # CSV quoting shared by every reader and writer: comma separator, double quotes
 # enclose a field, a doubled quote inside one stands for one quote.
 CSV_QUOTING = {"sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
-# Fields that a line may have before the parser gives up on it.
-MAX_FIELDS = {"maxColumns": "1000000"}
+# Fields that a line may have before the parser gives up on it. Every parser, one per file split,
+# reserves room for all of them, so a much larger number slows reads of many small files.
+MAX_FIELDS = {"maxColumns": "65536"}
 
 CORRUPT_COLUMN = "_malformed_line"
 
@@ -98,13 +100,15 @@ def read_csv_strict(
 def read_csv_permissive(
     spark: SparkSession, path: str | Sequence[str], schema: T.StructType = READING_SCHEMA, recursive: bool = True
 ) -> DataFrame:
-    """Typed scan that skips each file's first line and never fails.
+    """Typed scan that skips each file's first line with text and never fails.
 
     Missing trailing fields and empty fields are null, extra fields are ignored,
     and a field that does not convert becomes null while the rest of its line is kept.
+    Spark's CSV source leaves blank lines out, so they come from a scan of the text.
     """
     reader = _text_reader(spark, schema.names, recursive).option("header", True).option("mode", "PERMISSIVE")
-    return typed_or_null(reader.load(_paths(path)), schema)
+    blank = read_lines(spark, path, recursive).where(is_blank("value"))
+    return typed_or_null(reader.load(_paths(path)).unionByName(parse_csv_text(blank, schema.names)), schema)
 
 
 def read_csv_headerless(

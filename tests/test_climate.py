@@ -50,6 +50,11 @@ def _store_lines(spark, folder, lines):
     spark.createDataFrame(rows, "line_id long, file_name string, line_no long, value string").write.parquet(os.path.join(folder, "reading_lines.parquet"))
 
 
+def test_readings_table_drops_short_lines_without_a_reading(spark, workdir):
+    _store_lines(spark, workdir, [HEADER, "d1,1.5,u,A,L,1N,1E", "d2,,u,A", 'd3,"",u'])
+    assert [r["dt"] for r in climate.readings_table(spark, workdir, os.path.join(workdir, "out")).collect()] == ["d1"]
+
+
 def test_readings_table_takes_the_last_line_and_replaces_output(spark, workdir):
     _store_lines(spark, workdir, [HEADER, 'd1,1.5,,"A, B",L,1N,1E', "d1,,u,A,L,1N,1E", 'd1, 2.5 ,u,"A, B",L,1N,1E,extra'])
     for _ in range(2):
@@ -58,7 +63,7 @@ def test_readings_table_takes_the_last_line_and_replaces_output(spark, workdir):
     assert [tuple(r) for r in table.collect()] == [("d1", 2.5, "u", "A, B", "L", "1N", "1E")]
 
 
-@pytest.mark.parametrize("line", ["", "d1,1.5,u,A,L,1N", "d1,abc,u,A,L,1N,1E", "d1,NaN,u,A,L,1N,1E"])
+@pytest.mark.parametrize("line", ["", "d1", "d1,1.5,u,A,L,1N", "d1,abc,u,A,L,1N,1E", "d1,NaN,u,A,L,1N,1E"])
 def test_readings_table_fails_on_a_malformed_line(spark, workdir, line):
     _store_lines(spark, workdir, [HEADER, "d1,1.5,u,A,L,1N,1E", line])
     with pytest.raises(Exception, match="fewer than 7|Malformed"):

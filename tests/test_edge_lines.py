@@ -44,6 +44,13 @@ def test_headerless_read_keeps_blank_lines(spark, workdir):
     assert {tuple(r)[:2] for r in policies.lenient_readings(spark, folder).collect()} == {(None, None), ("d", 1.5)}
 
 
+def test_permissive_read_keeps_blank_lines(spark, workdir):
+    folder = os.path.join(workdir, "in")
+    write_file(folder, "a.csv", [HEADER, "", "d,1.5,u,X,Y,1N,1E", "  "])
+    assert {tuple(r)[:4] for r in policies.permissive_readings(spark, folder).collect()} == {(None,) * 4, ("  ", None, None, None), ("d", 1.5, "u", "X")}
+    assert {tuple(r) for r in jobs.permissive_maxima(spark, folder).collect()} == {(None, None, None), ("X", "Y", 1.5)}
+
+
 def test_very_wide_lines(spark, workdir):
     folder = os.path.join(workdir, "in")
     wide = "d,1.5,u,X,Y,1N,1E" + "," * 25_000
