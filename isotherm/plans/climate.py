@@ -17,26 +17,32 @@ from isotherm.plans.typed import LINES_TABLE, readings
 from isotherm.schema import COLUMNS, KEYS, MEASURE, READING_SCHEMA
 
 
-def _month() -> Column:
-    """First day of the month of ``dt``, null when it is not a date YYYY-MM-DD."""
-    return F.trunc(F.when(F.col("dt").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("dt").try_cast("date")), "month")
+def month_of(name: str = "dt") -> Column:
+    """First day of the month of a text column, null when it is not a date YYYY-MM-DD."""
+    return F.trunc(F.when(F.col(name).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col(name).try_cast("date")), "month")
 
 
 def _dated(rows: DataFrame) -> DataFrame:
     """Keys, month and measure; both are null where the date or the reading is missing or not finite."""
-    usable = _month().isNotNull() & (F.abs(MEASURE) < float("inf"))
-    return rows.select(*KEYS, F.when(usable, _month()).alias("month"), F.when(usable, F.col(MEASURE)).alias(MEASURE))
+    usable = month_of().isNotNull() & (F.abs(MEASURE) < float("inf"))
+    return rows.select(*KEYS, F.when(usable, month_of()).alias("month"), F.when(usable, F.col(MEASURE)).alias(MEASURE))
 
 
-def monthly_anomalies(rows: DataFrame) -> DataFrame:
-    """One row per city and month: ``value`` less the city's normal for that month of the year.
+def monthly_values(rows: DataFrame) -> DataFrame:
+    """One row per city and month: ``value``, the mean of the month's distinct readings.
 
-    ``value`` is the mean of the month's distinct readings and the normal its mean over all years.
     A city also has one row with a null month if any of its rows has no usable date or reading.
     """
-    values = _dated(rows).distinct().groupBy(*KEYS, "month").agg(F.avg(MEASURE).alias("value"))
+    return _dated(rows).distinct().groupBy(*KEYS, "month").agg(F.avg(MEASURE).alias("value"))
+
+
+def monthly_anomalies(rows: DataFrame) -> DataFrame:
+    """``monthly_values`` with ``anomaly``: the value less the city's normal for that month of the year.
+
+    The normal is the mean of the city's values for that month over all years.
+    """
     normal = F.avg("value").over(Window.partitionBy(*KEYS, F.month("month")))
-    return values.withColumn("anomaly", F.col("value") - normal)
+    return monthly_values(rows).withColumn("anomaly", F.col("value") - normal)
 
 
 def country_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +79,7 @@ def series_gaps(rows: DataFrame) -> DataFrame:
     ``rows`` are typed readings; those without a date play no part. ``gap_start`` and ``gap_end`` are
     the first days of a gap's first and last month, ``months`` its length.
     """
-    present = rows.where(F.col(MEASURE).isNotNull()).select(*KEYS, _month().alias("month")).where("month is not null").distinct()
+    present = rows.where(F.col(MEASURE).isNotNull()).select(*KEYS, month_of().alias("month")).where("month is not null").distinct()
     following = F.lead("month").over(Window.partitionBy(*KEYS).orderBy("month"))
     start, end = F.add_months("month", 1), F.add_months("next", -1)
     gaps = present.withColumn("next", following).where(F.col("next") > start)

@@ -10,10 +10,11 @@ from isotherm.sinks.files import (
     write_json,
     write_once,
 )
-from isotherm.sinks.keyed_table import MaxTable
+from isotherm.sinks.keyed_table import KeyedTable, MaxTable
 
 __all__ = [
     "BatchLog",
+    "KeyedTable",
     "MaxTable",
     "read_csv_output",
     "read_json_output",

@@ -1,4 +1,4 @@
-"""A keyed table of per-key maxima, updated batch by batch with all-or-nothing commits.
+"""Keyed tables updated batch by batch with all-or-nothing commits.
 
 Layout under the table folder:
 
@@ -7,10 +7,10 @@ Layout under the table folder:
 - ``log/``: a small Parquet table with one row per committed snapshot.
 
 An upsert reads the current snapshot, merges the batch into it with one
-grouped maximum, writes a new snapshot and only then appends its log row. A
+grouped aggregate, writes a new snapshot and only then appends its log row. A
 batch that fails before the log row is written leaves the table as it was,
-and applying a batch twice gives the same rows, because a maximum absorbs
-repeats. Old snapshots are kept; readers only follow the log.
+and applying the last batch twice gives the same rows. Old snapshots are kept;
+readers only follow the log. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -32,14 +32,14 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
-class MaxTable:
-    """Per-key maxima stored as committed snapshots under ``path``."""
+class KeyedTable:
+    """Rows of the columns in ``schema``, one per combination of ``keys``, stored as committed snapshots under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], value: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
         self.keys = list(keys)
-        self.value = value
 
     @property
     def _log_path(self) -> str:
@@ -61,31 +61,43 @@ class MaxTable:
         return None if latest is None else latest[0]
 
     def read(self) -> DataFrame:
-        """The table's rows: keys and the value column; no rows before the first commit."""
+        """The table's rows; none before the first commit."""
         latest = self._latest()
-        if latest is None:
-            fields = [T.StructField(k, T.StringType(), True) for k in self.keys]
-            fields.append(T.StructField(self.value, T.DoubleType(), True))
-            return self.spark.createDataFrame([], T.StructType(fields))
-        return self.spark.read.parquet(latest[1])
+        return self.spark.createDataFrame([], self.schema) if latest is None else self.spark.read.parquet(latest[1])
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key out of stored and new ``rows``, told apart by the column ``_new``: the new one, if any."""
+        values = F.struct(*[name for name in self.schema.names if name not in self.keys])
+        return rows.groupBy(*self.keys).agg(F.max_by(values, "_new").alias("_last")).select(*self.keys, "_last.*")
 
     def upsert(self, batch: DataFrame) -> None:
-        """Merge a batch of rows (keys and value) into the table and commit a new snapshot.
+        """Merge a batch of rows into the table and commit a new snapshot.
 
-        A new key is inserted; a known key keeps the larger of its stored and
-        batch values, null only when both are null. Keys absent from the batch
-        are unchanged. Versions go on from the log, whichever stream writes; a
-        table has one writer at a time.
+        New keys are inserted and known ones merged; keys absent from the batch
+        are unchanged. ``batch`` is computed once. Versions go on from the log,
+        whichever stream writes.
         """
         latest = self._latest()
         version = 0 if latest is None else latest[0] + 1
-        rows = batch.select(*[F.col(k) for k in self.keys], F.col(self.value))
+        rows = batch.select(*self.schema.names, F.lit(True).alias("_new"))
         if latest is not None:
-            rows = self.spark.read.parquet(latest[1]).select(*self.keys, self.value).unionByName(rows)
-        merged = rows.groupBy(*self.keys).agg(F.max(self.value).alias(self.value))
+            stored = self.spark.read.parquet(latest[1]).select(*self.schema.names, F.lit(False).alias("_new"))
+            rows = stored.unionByName(rows)
         snapshot = f"{self.path}/snapshots/{version:020d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(snapshot)
+        self.merged(rows).select(*self.schema.names).write.mode("errorifexists").parquet(snapshot)
         entry = self.spark.createDataFrame(
             [(int(version), snapshot)], "version BIGINT, snapshot STRING"
         ).select("version", "snapshot", F.current_timestamp().alias("committed_at"))
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
+
+
+class MaxTable(KeyedTable):
+    """Per-key maxima: a known key keeps the larger of its stored and new values, null only when both are null."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], value: str):
+        fields = [T.StructField(k, T.StringType(), True) for k in keys] + [T.StructField(value, T.DoubleType(), True)]
+        super().__init__(spark, path, T.StructType(fields), keys)
+        self.value = value
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.max(self.value).alias(self.value))

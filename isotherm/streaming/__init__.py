@@ -12,10 +12,12 @@ from isotherm.streaming.jobs import (
     upsert_batches,
     zero_fill_line_stream,
 )
+from isotherm.streaming.monthly_means import live_monthly_means
 
 __all__ = [
     "REJECTED_SCHEMA",
     "keep_max_current",
+    "live_monthly_means",
     "max_strict_quarantine_stream",
     "positioned_line_stream",
     "max_merge_upsert",
