@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.llm.collocations import collocations
 from isotherm.llm.decontamination import mark_contamination
 from isotherm.llm.licences import find_licences
 from isotherm.llm.lines import repeated_lines
@@ -16,6 +19,8 @@ from isotherm.llm.sharding import assign_shards
 from isotherm.llm.simhash import near_duplicates
 from isotherm.llm.tables import new_path
 from isotherm.llm.tokens import EncoderSource, tokenizer_file
+from isotherm.llm.toxicity import learn_toxicity, score_toxicity
+from isotherm.llm.vector_codes import encode_vectors, with_label_errors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +92,26 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 13 words that an earlier one has."""
     found = without_repeated_passages(_table(spark, folder, "documents"), 13)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable embeddings as 16 codes of 64 entries each, with their squared errors."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    codes, codebooks = encode_vectors(vectors, parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    digits = F.array_join(F.transform("code", lambda index: F.lower(F.lpad(F.hex(index), 2, "0"))), "")
+    return with_label_errors(codes).select("vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the ids, by checksum, is held out: their labels are not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = _table(spark, folder, "documents")
+    model = learn_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language among those that occur a hundred times."""
+    return collocations(_table(spark, folder, "documents"), least=100, absorbed=100, top=2000)
