@@ -26,8 +26,9 @@ LONGEST = 5
 SAMPLE = 10
 #: Share of its expected count in the sample with which a phrase is proposed.
 LOWERED = 0.5
-#: Bits of a set of phrases. Each sets two; phrases that are in by chance cost time, not correctness.
-BITS = 2**27
+#: Bits of a set for each of its phrases, and the powers of two between which its size lies. A phrase
+#: sets two bits; those that are in by chance cost time, not correctness.
+BITS_EACH, LEAST_POWER, MOST_POWER = 32, 16, 27
 #: Bytes of text that are worked on at a time.
 CHUNK = 4_000_000
 #: Marks of pieces become line ends and tabs spaces.
@@ -71,22 +72,22 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         yield lang, b"\n".join([*texts, b""])
 
 
-def _places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of each phrase in a set."""
-    return hashes >> np.uint64(37), hashes >> np.uint64(5) & np.uint64(BITS - 1)
-
-
 def _within(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    return np.logical_and.reduce([bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) for place in _places(hashes)]).astype(bool)
+    """Whether each phrase is in a set: whether both of its bits are set."""
+    power = len(bits).bit_length() + 5
+    places = hashes >> np.uint64(64 - power), hashes >> np.uint64(5) & np.uint64(2**power - 1)
+    return np.logical_and.reduce([bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) for place in places]).astype(bool)
 
 
 def phrase_set(phrases: DataFrame, earlier: np.ndarray | None = None) -> np.ndarray:
-    """The set of the hashes in ``phrases`` (phrase) and of those in ``earlier``, always ``BITS`` bits."""
-    hashed = F.col("phrase")
-    places = F.explode(F.array(F.shiftrightunsigned(hashed, 37), F.shiftrightunsigned(hashed, 5).bitwiseAND(BITS - 1))).alias("place")
+    """The set of the hashes in ``phrases`` (phrase), a row of bits; with ``earlier``, a set as large as that and its phrases too."""
+    if earlier is None:
+        power = min(max((phrases.count() * BITS_EACH).bit_length(), LEAST_POWER), MOST_POWER)
+        earlier = np.zeros(2**power // 64, np.uint64)
+    power, hashed = len(earlier).bit_length() + 5, F.col("phrase")
+    places = F.explode(F.array(F.shiftrightunsigned(hashed, 64 - power), F.shiftrightunsigned(hashed, 5).bitwiseAND(2**power - 1))).alias("place")
     words = phrases.select(places).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits"))
-    found = words.toArrow()
-    bits = np.zeros(BITS // 64, np.uint64) if earlier is None else earlier.copy()
+    found, bits = words.toArrow(), earlier.copy()
     bits[found["word"].to_numpy()] |= found["bits"].to_numpy().astype(np.int64).view(np.uint64)
     return bits
 
@@ -165,10 +166,8 @@ def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
     sample = texts.where(F.pmod(F.xxhash64("text", "lang"), F.lit(SAMPLE)) == 0)
     expected = F.lit(max(2.0, LOWERED * least / SAMPLE))
     short = stored(_count(sample, range(1, 3)).where(F.col("n") >= expected), "proposed-phrases")
-    bits = phrase_set(short)
-    long = stored(_count(sample, range(3, LONGEST + 1), bits, longest_known=2).where(F.col("n") >= expected), "proposed-phrases")
-    proposed, counted = phrase_set(long, bits), None
-    frequent = None
+    long = stored(_count(sample, range(3, LONGEST + 1), phrase_set(short), longest_known=2).where(F.col("n") >= expected), "proposed-phrases")
+    proposed, counted, frequent = phrase_set(short.union(long)), None, None
     while True:
         found = stored(_count(texts, range(1, LONGEST + 1), proposed, counted).where(F.col("n") >= least), "frequent-phrases")
         frequent = found if frequent is None else frequent.union(found)

@@ -28,7 +28,7 @@ class CellSearch:
 
     def __init__(self, entries: np.ndarray):
         self.entries = entries
-        self.shift = max(0, int(entries.std()).bit_length() - 1)
+        self.shift = max(0, int(entries.std()).bit_length() - 1) if entries.size else 0
         self._forget()
 
     def _forget(self) -> None:
