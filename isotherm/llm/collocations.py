@@ -57,19 +57,28 @@ def word_hashes(text: bytes, lang: str) -> tuple[np.ndarray, np.ndarray]:
     return starts, hashes
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """(language, text) in lower case, texts one after the other; each piece ends with a line end."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray]]:
+    """(language, text, ends, sources): texts in lower case, one after the other, each with a final line end.
+
+    ``ends`` has the end of each text and ``sources`` its own hash.
+    """
     held: dict[str, list[bytes]] = {}
     sizes: Counter[str] = Counter()
+
+    def joined(lang: str) -> tuple[str, bytes, np.ndarray, np.ndarray]:
+        texts = held.pop(lang)
+        ends = np.cumsum([len(text) + 1 for text in texts])
+        return lang, b"\n".join([*texts, b""]), ends, np.array([xxhash.xxh32_intdigest(text) for text in texts], np.int64)
+
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
             held.setdefault(lang, []).append((text.as_py() or b"").lower().translate(MARKS))
             sizes[lang] += len(held[lang][-1]) + 1
             if sizes[lang] >= CHUNK:
-                yield lang, b"\n".join([*held.pop(lang), b""])
+                yield joined(lang)
                 del sizes[lang]
-    for lang, texts in held.items():
-        yield lang, b"\n".join([*texts, b""])
+    for lang in [*held]:
+        yield joined(lang)
 
 
 def _within(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -124,34 +133,47 @@ def _count(texts: DataFrame, lengths: range, known: np.ndarray | None = None, co
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = [None if one is None else one.value for one in sets]
-        for lang, text in _chunks(batches):
-            for length, _, hashes in _phrases(word_hashes(text, lang)[1], *bits, longest_known, lengths):
-                phrases, n = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(np.full(len(n), length, np.int8)), pa.array(n.astype(np.int64))], ["phrase", "length", "n"])
+        for lang, text, ends, sources in _chunks(batches):
+            begins, words = word_hashes(text, lang)
+            for length, starts, hashes in _phrases(words, *bits, longest_known, lengths):
+                phrases, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                source = sources[np.searchsorted(ends, begins[starts[first]], "right")]
+                columns = [phrases.view(np.int64), np.full(len(n), length, np.int8), n.astype(np.int64), source]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["phrase", "length", "n", "source"])
+
+    counts = texts.mapInArrow(count, "phrase long, length byte, n long, source long")
+    return counts.groupBy("phrase", "length").agg(F.sum("n").alias("n"), F.min("source").alias("source"))
 
-    return texts.mapInArrow(count, "phrase long, length byte, n long").groupBy("phrase", "length").agg(F.sum("n").alias("n"))
 
+def _spelled(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(lang, phrase, words, n): the ``frequent`` phrases in words, and each language's number of words under phrase null.
 
-def _spelled(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(lang, phrase, words, n): the frequent phrases in words with their exact counts, and each language's number of words under phrase null."""
-    wanted = texts.sparkSession.sparkContext.broadcast(frequent)
+    Each phrase is spelled out by the text that is its source, so a common one is not sent by every task.
+    """
+    pair = F.col("phrase").bitwiseXOR(F.shiftleft("source", 32)).bitwiseXOR(F.col("source")).alias("phrase")
+    sets = [texts.sparkSession.sparkContext.broadcast(phrase_set(phrases)) for phrases in (frequent, frequent.select(pair))]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, text in _chunks(batches):
+        known, pairs = (one.value for one in sets)
+        for lang, text, ends, sources in _chunks(batches):
             begins, hashes = word_hashes(text, lang)
             begins = np.r_[begins, len(text)]
-            rows = [(None, 0, int((hashes != PIECE_END).sum()))]
-            for length, starts, found in _phrases(hashes, wanted.value, None, LONGEST, range(1, LONGEST + 1)):
-                inside = _within(found, wanted.value)
-                _, first, n = np.unique(found[inside], return_index=True, return_counts=True)
+            rows = [(None, None, 0, int((hashes != PIECE_END).sum()))]
+            for length, starts, found in _phrases(hashes, known, None, LONGEST, range(1, LONGEST + 1)):
+                source = sources[np.searchsorted(ends, begins[starts], "right")].view(np.uint64)
+                inside = _within(found ^ source << np.uint64(32) ^ source, pairs)
+                phrases, first = np.unique(found[inside], return_index=True)
                 at = starts[inside][first]
-                for start, end, k in zip(begins[at].tolist(), begins[at + length].tolist(), n.tolist(), strict=True):
-                    rows.append((b" ".join(word for word in text[start:end].split(b" ") if word), length, k))
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.binary(), pa.int32(), pa.int64()), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), *columns], ["lang", "phrase", "words", "n"])
+                for phrase, start, end in zip(phrases.view(np.int64).tolist(), begins[at].tolist(), begins[at + length].tolist(), strict=True):
+                    rows.append((phrase, b" ".join(word for word in text[start:end].split(b" ") if word), length, None))
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.int32(), pa.int64()), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), *columns], ["lang", "phrase", "text", "words", "n"])
 
-    found = texts.mapInArrow(spell, "lang string, phrase binary, words int, n long")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    found = stored(texts.mapInArrow(spell, "lang string, phrase long, text binary, words int, n long"), "spelled-phrases")
+    spelled = found.where("phrase is not null").groupBy("phrase").agg(F.min(F.struct("lang", "text", "words")).alias("s"))
+    spelled = spelled.join(frequent.select("phrase", "n"), "phrase").select("s.lang", F.col("s.text").cast("string").alias("phrase"), "s.words", "n")
+    sizes = found.where("phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    return spelled.unionByName(sizes.select("lang", F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("words"), "n"))
 
 
 def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
@@ -159,7 +181,7 @@ def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
 
     ``documents`` has text and lang; rows without a language count as ``und``, null texts as empty.
     Phrases lie within pieces between ``.,;:!?`` and line ends. A row without phrase has the language's
-    number of words.
+    number of words. Phrases are told apart by 64-bit hash.
     """
     lang = F.coalesce("lang", F.lit("und")).alias("lang")
     texts = documents.select(lang, F.col("text").cast("binary").alias("text"))
@@ -175,7 +197,7 @@ def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
         if np.array_equal(opened, proposed):
             break
         proposed = opened
-    return stored(_spelled(texts, phrase_set(frequent)).where((F.col("n") >= least) | F.col("phrase").isNull()), "phrases")
+    return stored(_spelled(texts, frequent), "phrases")
 
 
 
@@ -190,7 +212,7 @@ def collocations(documents: DataFrame, least: int = 100, absorbed: int = 100, to
     """
     phrases = frequent_phrases(documents, least)
     sizes = phrases.where("phrase is null").select("lang", F.col("n").alias("size"))
-    phrases = phrases.where("phrase is not null").select("lang", F.col("phrase").cast("string").alias("phrase"), "words", "n")
+    phrases = phrases.where("phrase is not null").select("lang", "phrase", "words", "n")
     candidates = phrases.where("words > 1").withColumn("parts", F.split("phrase", " "))
     cuts = candidates.select("lang", "phrase", F.col("n").alias("a"), "parts", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
     cuts = cuts.withColumn("left", F.array_join(F.slice("parts", F.lit(1), F.col("cut")), " "))
