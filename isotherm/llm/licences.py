@@ -22,12 +22,20 @@ STATEMENT = (
     r"|(?:this|the|all|our) (?:[a-z0-9]+ ){1,4}?(?:is|are) under|(?:spdx )?licen[sc]e(?: identifier| is)?)"
     r" (?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?|both )?(?:the |an? )?"
 )
+#: A statement that goes on in a list with one licence a line: its beginning and first item, or a further
+#: item. What stands in brackets after a licence does not count.
+LISTED = r"(?i)(\bunder)(?: the terms of)? (?:either|any|one|both) of\b[^\n:]*:?\s*\n\s*[*+•-]\s*([^\n(]+)[^\n]*|\G(?!\A)(?:\n[ \t]+\w[^\n]*)*\n\s*[*+•-]\s*([^\n(]+)[^\n]*"
 #: Between two licences of one statement.
 ALSO = r" (?:and|or) (?!later|newer|any later|at your option|revised)(?:the )?"
 
 
 def _sentences(text: Column) -> Column:
-    """The text cut at sentence ends, twice: with each line on its own, and with lines run together."""
+    """The text cut at sentence ends, twice: with each line on its own, and with lines run together.
+
+    Licences listed under one statement are joined by "or" first.
+    """
+    listed = F.regexp_replace(F.regexp_replace(text, LISTED, "$1 $2\u0001$3"), "\u0001 \u0001| \u0001(?! )", " or ")
+    text = F.when(text.rlike(r"(?i) (?:either|any|one|both) of\b[^\n:]*:?\s*\n\s*[*+•-]"), listed).otherwise(text)
     by_line = F.split(text, f"{SENTENCE_END}|{LINE}")
     joined = F.when(F.instr(text, "\n") > 0, F.split(text, f"{SENTENCE_END}|{BREAK}"))
     return F.array(by_line, joined)
@@ -64,12 +72,11 @@ def find_licences(documents: DataFrame) -> DataFrame:
     order or missing. Where one rule begins with another, only the longer one counts. Null texts hold
     no sentence.
     """
-    longest = max(len(words) for wordings in SENTENCES.values() for words in wordings)
     cuts = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(_sentences(F.col("text"))).alias("cut", "parts"))
     parts = cuts.select("doc_id", "row", "cut", F.posexplode("parts").alias("place", "part"))
-    parts = parts.where(F.length("part").between(10, 3 * longest)).withColumn("sentence", _normalised(F.col("part")))
+    parts = parts.where(F.length("part") >= 10).withColumn("sentence", _normalised(F.col("part")))
     parts = parts.withColumn("sentence", F.regexp_replace("sentence", STATEMENT, "= "))
-    names = F.transform(F.split(F.substring("sentence", 2, 3 * longest), ALSO), lambda name: _name_key(F.trim(name)))
+    names = F.transform(F.split(F.ltrim(F.regexp_replace("sentence", "^=", "")), ALSO), lambda name: _name_key(F.trim(name)))
     keys = F.when(F.col("sentence").startswith("="), names).otherwise(F.array("sentence"))
     found = parts.select("doc_id", "row", "cut", "place", F.posexplode(keys).alias("at", "key")).join(F.broadcast(_known(documents)), "key")
     found = found.groupBy("doc_id", "row", "cut").agg(F.array_sort(F.collect_list(F.struct("place", "at", "name", "licence"))).alias("known"))

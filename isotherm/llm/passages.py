@@ -82,8 +82,8 @@ def _first_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
         return
     table = pa.Table.from_batches(found)
     words = table["words"].to_pylist()
-    sizes = np.array([len(w) // 4 for w in words], np.int64)
-    index = FMIndex(np.frombuffer(b"".join(words), "<u4"), sizes, max(32, 2 * size))
+    sizes = np.array([len(w) // 8 for w in words], np.int64)
+    index = FMIndex(np.frombuffer(b"".join(words), "<u8"), sizes, max(32, 2 * size))
     windows = sizes - size + 1
     begins = np.cumsum(windows) - windows
     at = np.repeat(index.starts - begins, windows) + np.arange(windows.sum())
@@ -114,8 +114,7 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans"), strict=True):
-                hashes, anchor, start, n = anchored(text.as_py().split(), size)
-                words = hashes.astype(np.uint32)
+                words, anchor, start, n = anchored(text.as_py().split(), size)
                 inside = np.searchsorted(spans.values.to_numpy(), start, "right") % 2 == 1
                 for a, s, k in zip(anchor[inside].tolist(), start[inside].tolist(), n[inside].tolist(), strict=True):
                     rows.append((a, doc_id, s, words[s : s + k + size - 1].tobytes()))
@@ -140,7 +139,7 @@ def without_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame
     Words stand between ASCII white space. Each word goes that is part of ``size`` consecutive words
     that also begin somewhere in a document with a smaller doc_id; ``kept`` is the others, joined by
     spaces. Rows with the same doc_id count as one document, rows without one are left as they are,
-    null texts have no words. Outside its anchor, a window is compared by 32-bit word hashes.
+    null texts have no words. Words are told apart by 64-bit hash.
     """
     spans = repeated_windows(documents, size)
 

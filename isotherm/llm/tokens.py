@@ -35,7 +35,7 @@ class Encoder(dict):
     def __init__(self, definition: str, end_id: int):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.end = array("I", [end_id]).tobytes()
         self.older: dict[str, bytes] = {}
@@ -58,6 +58,8 @@ class Encoder(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _new(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():
+            return self._word(part, self.space)
         found = WORD.fullmatch(part)
         if not found:
             return self.encoded(part if part.startswith("\n") else " " + part)
@@ -79,8 +81,10 @@ class Encoder(dict):
         return ids
 
     def document(self, text: str | None) -> bytes:
-        """Ids of a whole text and the end id; strings of special tokens are ordinary text."""
+        """Ids of a whole text and the end id; strings of special tokens get the ids of these tokens."""
         text = text or ""
+        if any(token in text for token in self.special):
+            return self.encoded(text) + self.end
         parts = CUT.split(text) if UNUSUAL.search(text) else text.replace("\n", " \n").split(" ")
         return self.encoded(parts[0]) + b"".join(map(self.__getitem__, parts[1:])) + self.end
 

@@ -32,10 +32,10 @@ def _expected(documents, items, size):
     return sorted(out, key=repr)
 
 
-def _found(spark, documents, items, size):
+def _found(spark, documents, items, size, **options):
     docs = spark.createDataFrame(documents, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    rows = mark_contamination(docs, bench, size).collect()
+    rows = mark_contamination(docs, bench, size, **options).collect()
     return sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in rows), key=repr)
 
 
@@ -64,6 +64,7 @@ def test_stored_documents(spark, data_dir):
     found = _found(spark, documents, items, 10)
     assert found == _expected(documents, items, 10)
     assert any(n_hit for _, _, n_hit, _ in found)
+    assert _found(spark, documents, items, 10, block_bytes=200_000) == found
 
 
 def test_empty_tables(spark):

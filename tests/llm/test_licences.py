@@ -41,6 +41,19 @@ def test_licences(spark):
     assert find_licences(rows.limit(0)).collect() == []
 
 
+def test_lists_and_long_sentences(spark):
+    tail = " see the files that come with this program, " + "where each part of it is described at length, " * 40
+    texts = {
+        1: ("## License\n\nLicensed under either of\n\n * Apache License, Version 2.0, ([LICENSE-APACHE](LICENSE-APACHE) or\n   http://www.apache.org/licenses/LICENSE-2.0)\n"
+            " * MIT license ([LICENSE-MIT](LICENSE-MIT) or http://opensource.org/licenses/MIT)\n\nat your option.", ["Apache-2.0", "MIT"]),
+        2: ("Released under the MIT License," + tail + ".", ["MIT"]),
+        3: ("It is one of\n* many things\n* the MIT license", None),
+    }
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in texts.items()], "doc_id long, text string")
+    found = {row.doc_id: row.licences for row in find_licences(rows).collect()}
+    assert found == {i: licences for i, (_, licences) in texts.items() if licences is not None}
+
+
 HOLDER = "Copyright (c) 2020 A Name\n"
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal

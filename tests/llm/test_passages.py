@@ -57,5 +57,12 @@ def test_long_passages_that_differ_late(spark):
     assert {tuple(row) for row in without_repeated_passages(table, 50).collect()} == _expected(rows, 50)
 
 
+def test_words_with_equal_short_hashes_differ(spark):
+    # The two numbers agree in the lower half of their 64-bit hashes.
+    rows = [(i, " ".join(["one two three four five six", word, "eight nine ten eleven twelve thirteen"])) for i, word in enumerate(("130737", "181333", "130737"))]
+    found = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 13).collect()
+    assert {tuple(row) for row in found} == _expected(rows, 13)
+
+
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -20,10 +20,14 @@ FILES = {"word_bpe_49k.json": 1, "byte_bpe_50k.json": 2}
 
 def _whole(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, FILES[name]], "<u4").tobytes()
 
 
+def test_special_tokens_get_their_ids(spark):
+    source = EncoderSource(spark, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    assert np.frombuffer(source.encoder().document("a <|endoftext|> b"), "<u4").tolist() == [320, 49407, 321, 1]
+
+
 def _texts():
     rng = random.Random(2)
     parts = ["word", "É", "é", "́", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "​", "'s", "don't", "12", "<|endoftext|>", "end.\nNext,", "a\nb", ".", "?!", "Ā", "ªµº", "ÀÖØöøÿß×÷", "ELSEwhere", "reelection's", "ΑΣ", "İ", "🙂", "...", "\x00", " "]
