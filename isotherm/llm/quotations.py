@@ -10,6 +10,11 @@ from isotherm.llm.tables import stored
 #: Quote marks in front of a line, with or without spaces between them.
 MARKS = r"^(?:[ \t]*>)+"
 
+#: Words of a paragraph that shows its origin even if several messages wrote it.
+TELLING = 4
+#: Consecutive message numbers that are compared in one task.
+RUN = 65_536
+
 
 def passages(messages: DataFrame) -> DataFrame:
     """(message, place, level, passage): runs of lines at one quote level, without their marks.
@@ -30,21 +35,41 @@ def passages(messages: DataFrame) -> DataFrame:
     return runs.select("message", "place", F.get("lines", F.col("begin"))["level"].alias("level"), text.alias("passage")).where("passage != ''")
 
 
+def latest_before(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """``quoted`` (key, message, ...) with ``origin``: the latest earlier message of ``written`` (key, message) with the same key.
+
+    Rows without one are left out. Messages are compared within runs of ``RUN`` consecutive numbers,
+    and runs by their last message, so a passage that very many messages hold fills no task.
+    """
+    run = F.floor(F.col("message") / RUN).alias("run")
+    both = quoted.select("*", run, F.lit(None).cast("long").alias("writer")).unionByName(written.select("key", "message", run, F.col("message").alias("writer")), allowMissingColumns=True)
+    earlier = Window.partitionBy("key", "run").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
+    runs = both.groupBy("key", "run").agg(F.max("writer").alias("last"))
+    runs = runs.withColumn("before", F.max("last").over(Window.partitionBy("key").orderBy("run").rowsBetween(Window.unboundedPreceding, -1))).drop("last")
+    found = both.withColumn("near", F.max("writer").over(earlier)).where("writer is null").join(runs, ["key", "run"])
+    return found.withColumn("origin", F.coalesce("near", "before")).where("origin is not null").drop("run", "writer", "near", "before")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Each row of ``messages`` (message, text) with its place in the conversation that quotes show.
 
-    ``message`` is unique and grows with time. A quoted passage belongs to the first message that
-    wrote the same words, whatever their case and spacing; a message answers the earlier one from
-    which it quotes most at the lowest level that is known. Returns message, ``parent``,
-    ``conversation`` (its first message), ``turn`` (from 0, in order of time, so answers follow
-    what they answer) and ``own_text``, the text without quotes. Null texts quote nothing.
+    ``message`` is unique and grows with time. Quotes are compared by paragraph, whatever their case
+    and spacing, so part of a message is enough. A quoted paragraph belongs to the latest earlier
+    message that wrote it; one of fewer than ``TELLING`` words tells nothing if several messages wrote
+    it. A message answers the earlier one from which it quotes most at the lowest level that is known.
+    Returns message, ``parent``, ``conversation`` (its first message), ``turn`` (from 0, in order of
+    time, so answers follow what they answer) and ``own_text``, the text without quotes. Null texts
+    quote nothing.
     """
-    key = F.xxhash64(F.lower(F.regexp_replace("passage", r"\s+", " ")))
-    parts = stored(passages(messages).withColumn("key", key), "passages")
-    written = parts.where("level = 0").groupBy("key").agg(F.min("message").alias("origin"))
-    quoted = parts.where("level > 0").select("message", "level", "key", F.length("passage").alias("size"))
-    origins = quoted.join(written, "key").where("origin < message").groupBy("message", "level", "origin").agg(F.sum("size").alias("size"))
-    parents = origins.groupBy("message").agg(F.min_by("origin", F.struct("level", -F.col("size"), "origin")).alias("parent"))
+    parts = stored(passages(messages), "passages")
+    paragraphs = parts.select("message", "level", F.explode(F.split("passage", r"\n\s*\n")).alias("paragraph"))
+    paragraphs = paragraphs.withColumn("words", F.trim(F.lower(F.regexp_replace("paragraph", r"\s+", " ")))).where("words != ''")
+    paragraphs = stored(paragraphs.select("message", "level", F.xxhash64("words").alias("key"), F.length("words").alias("size"), (F.size(F.split("words", " ")) < TELLING).alias("short")), "paragraphs")
+    written = paragraphs.where("level = 0").select("key", "message", "short").distinct()
+    common = written.where("short").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    quoted = paragraphs.where("level > 0").select("key", "message", "level", "size", "short").join(common, "key", "left_anti")
+    origins = latest_before(quoted.drop("short"), written.select("key", "message")).groupBy("message", "level", "origin").agg(F.sum("size").alias("size"))
+    parents = origins.groupBy("message").agg(F.min_by("origin", F.struct("level", -F.col("size"), -F.col("origin"))).alias("parent"))
     own = parts.where("level = 0").groupBy("message").agg(F.array_sort(F.collect_list(F.struct("place", "passage"))).alias("own"))
     own = own.select("message", F.array_join(F.transform("own", lambda part: part["passage"]), "\n").alias("own_text"))
     links = messages.select("message").join(parents, "message", "left")
