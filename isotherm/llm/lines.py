@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.cells import dealt, gathered, in_blocks, links_in_cells
 from isotherm.llm.components import components
 from isotherm.llm.edits import Lines, segment_probes
+from isotherm.llm.numbering import with_own_ids
 from isotherm.llm.tables import broadcast_up_to, shuffle_partitions, stored
 
 #: Insertions, deletions or changes of a character between two lines that count as one; at most 3.
@@ -102,10 +103,21 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits:
     )
 
 
+def with_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Every row of ``documents`` with ``repeated_lines``, as ``repeated_lines`` finds them; null where there are none.
+
+    Of rows with the same doc_id, each keeps its own lines, and later ones repeat earlier ones.
+    """
+    rows = with_own_ids(documents, "_own_id")
+    found = repeated_lines(rows.select(F.col("_own_id").alias("doc_id"), "text"), min_chars, max_edits)
+    found = found.select(F.col("doc_id").alias("_own_id"), F.col("repeated").alias("repeated_lines"))
+    return rows.join(found, "_own_id", "left").drop("_own_id")
+
+
 def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``documents`` with all lines but the first of their kind taken out of ``text``; no row goes."""
-    found = repeated_lines(documents, min_chars, max_edits).select(F.col("doc_id").alias("_doc_id"), F.col("repeated").alias("_repeated"))
-    joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("_repeated", place))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn("text", text).select(*documents.columns)
+    packed = documents.select("doc_id", "text", F.struct("*").alias("_document"))
+    found = with_repeated_lines(packed, min_chars, max_edits)
+    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("repeated_lines", place))
+    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return found.select(*[text.alias(name) if name == "text" else F.col("_document").getField(name).alias(name) for name in documents.columns])

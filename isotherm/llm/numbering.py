@@ -46,3 +46,14 @@ def number_all(table: DataFrame, order: list[str], name: str) -> DataFrame:
     before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
     shifts = sizes.select("_range", (before - F.col("_first")).alias("_shift"))
     return ordered.join(F.broadcast(shifts), "_range").withColumn(name, F.col("_place") + F.col("_shift")).drop("_range", "_place", "_shift")
+
+
+def with_own_ids(documents: DataFrame, name: str = "own_id") -> DataFrame:
+    """Add ``name``, unique for each row: doc_id where that is unique and never null, else the row's number in order of doc_id.
+
+    Numbered rows are stored, so that every later read finds the same numbers.
+    """
+    n, different = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if n == different:
+        return documents.withColumn(name, F.col("doc_id").cast("long"))
+    return stored(number_all(documents, ["doc_id"], name), "own-ids")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.fmindex import FMIndex
+from isotherm.llm.numbering import with_own_ids
 from isotherm.llm.tables import broadcast_up_to, shuffle_partitions, stored
 
 #: Words of the runs whose hashes anchor a window.
@@ -138,15 +139,17 @@ def without_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame
 
     Words stand between ASCII white space. Each word goes that is part of ``size`` consecutive words
     that also begin somewhere in a document with a smaller doc_id; ``kept`` is the others, joined by
-    spaces. Rows with the same doc_id count as one document, rows without one are left as they are,
-    null texts have no words. Words are told apart by 64-bit hash.
+    spaces. Of rows with the same doc_id, later ones count as later documents; rows without one are left
+    as they are, null texts have no words. Words are told apart by 64-bit hash.
     """
-    spans = repeated_windows(documents, size)
+    rows = with_own_ids(documents.select("doc_id", "text"), "own_id")
+    texts = rows.select(F.when(F.col("doc_id").isNotNull(), F.col("own_id")).alias("doc_id"), F.col("doc_id").alias("given_id"), F.col("text").cast("binary").alias("text"))
+    spans = repeated_windows(texts, size)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+            for doc_id, text, spans in zip(batch.column("given_id").to_pylist(), batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 words = (text.as_py() or b"").split()
                 gone = np.zeros(len(words), bool)
                 for start, end in zip((spans or [])[::2], (spans or [])[1::2], strict=True):
@@ -157,6 +160,5 @@ def without_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "n_words", "n_removed", "kept"])
 
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    joined = texts.join(broadcast_up_to(spans, BROADCAST_ROWS), "doc_id", "left").select("doc_id", "text", "spans")
+    joined = texts.join(broadcast_up_to(spans, BROADCAST_ROWS), "doc_id", "left").select("given_id", "text", "spans")
     return joined.mapInArrow(kept, "doc_id long, n_words long, n_removed long, kept binary").withColumn("kept", F.col("kept").cast("string"))

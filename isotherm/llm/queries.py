@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.collocations import collocations
 from isotherm.llm.decontamination import mark_contamination
 from isotherm.llm.licences import find_licences
-from isotherm.llm.lines import repeated_lines
+from isotherm.llm.lines import with_repeated_lines
 from isotherm.llm.packing import pack_documents
 from isotherm.llm.passages import without_repeated_passages
 from isotherm.llm.planes import read_token_file, write_token_file
@@ -62,12 +62,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of lines and the places of those that repeat an earlier line of the corpus."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
-    lines = documents.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"))
-    found = repeated_lines(documents).withColumnRenamed("doc_id", "_doc_id")
-    joined = lines.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-    repeated = F.coalesce("repeated", F.array().cast("array<int>"))
-    return joined.select("doc_id", "n_lines", F.size(repeated).cast("long").alias("n_repeated"), repeated.alias("repeated_lines"))
+    found = with_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines")
+    repeated = F.coalesce("repeated_lines", F.array().cast("array<int>"))
+    return found.select("doc_id", lines, F.size(repeated).cast("long").alias("n_repeated"), repeated.alias("repeated_lines"))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:

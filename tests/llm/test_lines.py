@@ -93,3 +93,11 @@ def test_short_lines_repeat_only_exact_copies(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert without_repeated_lines(empty).collect() == []
+
+
+def test_rows_with_one_id_keep_their_own_lines(spark):
+    texts = [(1, "a line that repeats\nfirst"), (1, "second\na line that repeats"), (1, "third"), (None, "a line that repeats"), (None, "x")]
+    table = spark.createDataFrame([(i, text, "y", 1) for i, text in texts], "doc_id long, text string, repeated_lines string, _own_id int")
+    found = sorted((row.text for row in without_repeated_lines(table).collect()))
+    assert found == sorted(["first", "second", "third", "a line that repeats", "x"])
+    assert without_repeated_lines(table).columns == table.columns

@@ -64,5 +64,12 @@ def test_words_with_equal_short_hashes_differ(spark):
     assert {tuple(row) for row in found} == _expected(rows, 13)
 
 
+def test_rows_with_one_id_keep_their_own_words(spark):
+    passage = " ".join(f"w{i}" for i in range(15))
+    rows = [(1, passage), (2, f"own words here {passage}"), (2, "other words that repeat nothing at all " * 2), (2, None), (None, passage), (None, "x")]
+    found = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 13).collect()
+    assert sorted(((r.doc_id, r.kept) for r in found), key=repr) == sorted([(1, passage), (2, "own words here"), (2, rows[2][1].strip()), (2, ""), (None, passage), (None, "x")], key=repr)
+
+
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
