@@ -21,6 +21,8 @@ from isotherm.llm.tables import broadcast_up_to, shuffle_partitions, stored
 
 #: Words of the runs whose hashes anchor a window.
 RUN = 5
+#: Bytes of a word's hash by which the words of a window are compared, beside its anchor.
+WORD_BYTES = 6
 #: Most documents whose places are broadcast; beyond, the join shuffles.
 BROADCAST_ROWS = 500_000
 #: Windows that are searched for at a time.
@@ -45,6 +47,15 @@ def anchored(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.
     return hashes, anchors[starts], starts, np.diff(np.r_[starts, windows])
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The lower ``WORD_BYTES`` of each hash."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.pad(np.frombuffer(packed, np.uint8).reshape(-1, WORD_BYTES), ((0, 0), (0, 8 - WORD_BYTES))).view(np.uint64).ravel()
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows whose anchor another document has too."""
     found = [batch for batch in batches if batch.num_rows]
@@ -83,8 +94,8 @@ def _first_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
         return
     table = pa.Table.from_batches(found)
     words = table["words"].to_pylist()
-    sizes = np.array([len(w) // 8 for w in words], np.int64)
-    index = FMIndex(np.frombuffer(b"".join(words), "<u8"), sizes, max(32, 2 * size))
+    sizes = np.array([len(w) // WORD_BYTES for w in words], np.int64)
+    index = FMIndex(_unpacked(b"".join(words)), sizes, max(32, 2 * size))
     windows = sizes - size + 1
     begins = np.cumsum(windows) - windows
     at = np.repeat(index.starts - begins, windows) + np.arange(windows.sum())
@@ -118,7 +129,7 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
                 words, anchor, start, n = anchored(text.as_py().split(), size)
                 inside = np.searchsorted(spans.values.to_numpy(), start, "right") % 2 == 1
                 for a, s, k in zip(anchor[inside].tolist(), start[inside].tolist(), n[inside].tolist(), strict=True):
-                    rows.append((a, doc_id, s, words[s : s + k + size - 1].tobytes()))
+                    rows.append((a, doc_id, s, _packed(words[s : s + k + size - 1])))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["anchor", "doc_id", "start", "words"])
@@ -140,7 +151,7 @@ def without_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame
     Words stand between ASCII white space. Each word goes that is part of ``size`` consecutive words
     that also begin somewhere in a document with a smaller doc_id; ``kept`` is the others, joined by
     spaces. Of rows with the same doc_id, later ones count as later documents; rows without one are left
-    as they are, null texts have no words. Words are told apart by 64-bit hash.
+    as they are, null texts have no words. Words are told apart by 48-bit hash.
     """
     rows = with_own_ids(documents.select("doc_id", "text"), "own_id")
     texts = rows.select(F.when(F.col("doc_id").isNotNull(), F.col("own_id")).alias("doc_id"), F.col("doc_id").alias("given_id"), F.col("text").cast("binary").alias("text"))
