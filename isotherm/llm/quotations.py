@@ -65,8 +65,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     paragraphs = parts.select("message", "level", F.explode(F.split("passage", r"\n\s*\n")).alias("paragraph"))
     paragraphs = paragraphs.withColumn("words", F.trim(F.lower(F.regexp_replace("paragraph", r"\s+", " ")))).where("words != ''")
     paragraphs = stored(paragraphs.select("message", "level", F.xxhash64("words").alias("key"), F.length("words").alias("size"), (F.size(F.split("words", " ")) < TELLING).alias("short")), "paragraphs")
-    written = paragraphs.where("level = 0").select("key", "message", "short").distinct()
-    common = written.where("short").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    written = paragraphs.where("level = 0").select("key", "message", "short")
+    common = written.where("short").groupBy("key").agg(F.count_distinct("message").alias("n")).where("n > 1")
     quoted = paragraphs.where("level > 0").select("key", "message", "level", "size", "short").join(common, "key", "left_anti")
     origins = latest_before(quoted.drop("short"), written.select("key", "message")).groupBy("message", "level", "origin").agg(F.sum("size").alias("size"))
     parents = origins.groupBy("message").agg(F.min_by("origin", F.struct("level", -F.col("size"), -F.col("origin"))).alias("parent"))
