@@ -105,22 +105,23 @@ def _phrases(words: np.ndarray, known: np.ndarray | None, counted: np.ndarray |
     """(length, starts, hashes) of the phrases to count: those both of whose shorter phrases are ``known``.
 
     ``known`` holds phrases of up to ``longest_known`` words; longer ones count as known. Phrases whose
-    shorter phrases were all ``counted`` before are left out.
+    shorter phrases, down to single words, were all ``counted`` before are left out.
     """
     starts, hashes = np.flatnonzero(words), words[words != PIECE_END]
-    before = np.zeros(len(starts), bool)
+    before = np.full(len(starts), counted is not None)
     for length in range(1, lengths.stop):
         if length in lengths:
-            new = slice(None) if counted is None else ~before if length > 1 else slice(0)
-            yield length, starts[new], hashes[new]
+            yield length, starts[~before], hashes[~before]
         if length + 1 == lengths.stop:
             break
         if known is not None and length <= longest_known:
             inside = _within(hashes, known)
-            starts, hashes = starts[inside], hashes[inside]
-        old = _within(hashes, counted) if counted is not None else None
+            starts, hashes, before = starts[inside], hashes[inside], before[inside]
+        if counted is not None:
+            # A phrase can be in the set by chance; it was only counted if its own shorter phrases were in too.
+            before &= _within(hashes, counted)
         following = np.flatnonzero(np.diff(starts) == 1)
-        before = old[following] & old[following + 1] if old is not None else np.zeros(len(following), bool)
+        before = before[following] & before[following + 1]
         starts = starts[following]
         hashes = (hashes[following] ^ hashes[following] >> np.uint64(29)) * FACTOR + words[starts + length]
         hashes ^= hashes >> np.uint64(32)

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from isotherm.llm.collocations import collocations
+import numpy as np
+
+from isotherm.llm.collocations import _phrases, collocations, word_hashes
 
 SCHEMA = "text string, lang string, phrase string, n long"
 
@@ -57,5 +59,18 @@ def test_phrases_that_the_sample_lacks_are_found(spark):
         assert [row.phrase for row in found.collect()] == [f"{word} two three four five"]
 
 
+def test_later_passes_count_what_earlier_ones_left_out():
+    # Crowded sets, in which many phrases are by chance, repeated words above all.
+    rng = np.random.default_rng(3)
+    _, words = word_hashes(b"".join(b"w%d " % i * 6 + b"\n" for i in range(3000)), "en")
+    first = rng.integers(0, 2**63, 1024, np.uint64)
+    second = first | rng.integers(0, 2**63, 1024, np.uint64)
+
+    def given(*sets):
+        return [(length, start) for length, starts, _ in _phrases(words, *sets, 5, range(1, 6)) for start in starts.tolist()]
+
+    assert sorted(given(first, None) + given(second, first)) == sorted(given(second, None))
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
