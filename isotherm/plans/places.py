@@ -68,6 +68,14 @@ def _distance() -> Column:
     return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
 
 
+def _join_shuffled(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """A join that sends neither side to the driver and on to every executor.
+
+    Spark judges a table by its files, and months of readings take many times that room in memory.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def _nearest(missing: DataFrame, known: DataFrame, reach: float) -> DataFrame:
     """The anomalies of the nearest cities up to ``reach`` km away, at most ``NEIGHBOURS`` for each row of ``missing``.
 
@@ -82,7 +90,7 @@ def _nearest(missing: DataFrame, known: DataFrame, reach: float) -> DataFrame:
         "month", *[place.alias(name) for place, name in zip(cell, "xyz", strict=True)], F.struct(*KEYS).alias("other"),
         F.col("latitude").alias("other_latitude"), F.col("longitude").alias("other_longitude"), F.col("anomaly").alias("other_anomaly"),
     )
-    pairs = around.join(others, ["month", "x", "y", "z"]).where(F.struct(*KEYS) != F.col("other")).withColumn("distance", _distance())
+    pairs = _join_shuffled(around, others, ["month", "x", "y", "z"]).where(F.struct(*KEYS) != F.col("other")).withColumn("distance", _distance())
     order = Window.partitionBy(*KEYS, "month").orderBy("distance", "other")
     ranked = pairs.where(F.col("distance") <= reach).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS)
     return ranked.groupBy(*KEYS, "month").agg(F.avg("other_anomaly").alias("estimate"), F.count("*").alias("found"))
@@ -105,7 +113,7 @@ def filled_readings(spark: SparkSession, tables_dir: str, work_path: str) -> Dat
 
     spans = known.groupBy(*KEYS).agg(F.min("month").alias("first"), F.max("month").alias("last"))
     months = spans.select(*KEYS, F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
-    gaps = months.join(known.select(*KEYS, "month"), [*KEYS, "month"], "left_anti")
+    gaps = _join_shuffled(months, known.select(*KEYS, "month"), [*KEYS, "month"], "left_anti")
     normals = known.groupBy(*KEYS, F.month("month").alias("season")).agg(F.avg("value").alias("normal"))
     gaps = gaps.withColumn("season", F.month("month")).join(normals, [*KEYS, "season"], "left").join(places, list(KEYS))
     gaps = write_once(gaps.select(*KEYS, "month", "normal", "latitude", "longitude", "point"), f"{work_path}/gaps")
@@ -115,7 +123,7 @@ def filled_readings(spark: SparkSession, tables_dir: str, work_path: str) -> Dat
         found = write_once(_nearest(missing, known.where("point is not null"), reach), f"{work_path}/within-{reach:.0f}-km")
         enough = found if reach == DISTANCES[-1] else found.where(F.col("found") == NEIGHBOURS)
         estimates.append(enough.select(*KEYS, "month", "estimate"))
-        missing = missing.join(enough, [*KEYS, "month"], "left_anti")
-    filled = gaps.join(reduce(DataFrame.union, estimates), [*KEYS, "month"], "left")
+        missing = _join_shuffled(missing, enough, [*KEYS, "month"], "left_anti")
+    filled = _join_shuffled(gaps, reduce(DataFrame.union, estimates), [*KEYS, "month"], "left")
     filled = filled.select(*KEYS, "month", (F.col("normal") + F.col("estimate")).alias("temperature"), F.lit(True).alias("estimated"))
     return known.select(*KEYS, "month", F.col("value").alias("temperature"), F.lit(False).alias("estimated")).union(filled)

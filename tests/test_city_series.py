@@ -188,6 +188,14 @@ def test_global_temperature_weighs_cells_by_area(spark, tables):
     assert got == {year: (pytest.approx(np.mean(found), abs=1e-9), len(found)) for year, found in years.items()}
 
 
+def test_nearby_cities_are_joined_without_the_driver(spark):
+    cities = spark.range(9).selectExpr("string(id) City", "'L' Country", "date'2000-01-01' month", "1D latitude", "double(id) longitude", "1D anomaly")
+    known = places._with_point(cities)
+    missing = known.drop("anomaly")
+    plan = places._nearest(missing, known, 150.0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_filled_readings_take_the_nearest_cities(spark, workdir):
     lines = [HEADER, *(f"{dt},{value},{u},{city},{country},{north},{east}" for dt, value, u, city, country, north, east in READINGS)]
     stored = [(i, "a.csv", i, line) for i, line in enumerate(lines)]
