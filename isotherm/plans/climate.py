@@ -94,11 +94,12 @@ def typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     or with a reading that is not a number, fails the query. Empty fields are empty texts.
     """
     lines = drop_lines_containing(lines, MEASURE)
-    fields = lines.select(*keep, csv_field_count("value").alias("_n_fields"), F.col("value").alias("_line"), "value")
-    fields = parse_quoted_fields(fields, COLUMNS, keep=[*keep, "_n_fields", "_line"])
-    fields = fields.where((F.col("_n_fields") < 2) | (F.coalesce(MEASURE, F.lit("")) != ""))
+    fields = parse_quoted_fields(lines.select(*keep, F.col("value").alias("_line"), "value"), COLUMNS, keep=[*keep, "_line"])
+    # A line with text in the last field has them all; counting the fields takes longer than parsing them.
+    n_fields = F.when(F.col(COLUMNS[-1]).isNotNull(), len(COLUMNS)).otherwise(csv_field_count("_line"))
+    fields = fields.where((F.coalesce(MEASURE, F.lit("")) != "") | (n_fields < 2))
     message = F.concat(F.lit(f"Line has fewer than {len(COLUMNS)} fields: '"), "_line", F.lit("'"))
-    measure = F.when(F.col("_n_fields") >= len(COLUMNS), F.col(MEASURE)).otherwise(F.raise_error(message))
+    measure = F.when(n_fields >= len(COLUMNS), F.col(MEASURE)).otherwise(F.raise_error(message))
     texts = {name: F.coalesce(name, F.lit("")) for name in COLUMNS if name != MEASURE}
     return cast_measure(fields.withColumn(MEASURE, measure), MEASURE, on_error="fail").withColumns(texts).select(*keep, *COLUMNS)
 

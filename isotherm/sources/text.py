@@ -26,7 +26,8 @@ def with_position(lines: DataFrame) -> DataFrame:
     """
     name = F.regexp_extract("_metadata.file_path", "file_name=([^/]+)/[^/]*$", 1)
     for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        # Few names are escaped, and decoding each line's would take longer than reading the line.
+        name = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
     return lines.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.when(name != "", name).otherwise(F.col("_metadata.file_name")).alias("file_name"),

@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,36 +23,49 @@ MEANS_SCHEMA = T.StructType([
     T.StructField("City", T.StringType()), T.StructField("Country", T.StringType()), T.StructField("month", T.IntegerType()),
     T.StructField("mean_temperature", T.DoubleType()), T.StructField("readings", T.LongType()),
 ])
-#: A city's readings, one per date, as lists side by side: date, value, and the place of its line.
-STATE = "dt array<string>, value array<double>, file_name array<string>, block_start array<long>, line array<long>"
-#: A line's place: the file's name, the offset of the file split, and the line's number in the task that read it.
-PLACE = ["file_name", "block_start", "line"]
+#: A city's readings, one per date, packed as ``READING``, and the names of their files in ascending order.
+STATE = "file_names array<string>, readings binary"
+#: Days since 1970, the reading, and the place of its line: the file's number among the names, the offset
+#: of the file split, and the line's number in the task that read it.
+READING = np.dtype([("day", "i4"), ("file", "i4"), ("block_start", "i8"), ("line", "i8"), (MEASURE, "f8")])
 
 
-def _last_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number a task's lines and keep the last one of each city and date in a batch, so that few are shuffled."""
-    line = 0
+def _last_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number a task's lines and keep the last one of each city, date and file split in a batch, so that few are shuffled."""
+    first = 0
     for batch in batches:
-        batch["line"] = range(line, line + len(batch))
-        line += len(batch)
-        yield batch.sort_values(PLACE).drop_duplicates([*KEYS, "dt"], keep="last")
+        lines = pa.Table.from_batches([batch]).append_column("line", pa.array(np.arange(first, first + len(batch))))
+        last = lines.group_by([*KEYS, "day", "file_name", "block_start"]).aggregate([("line", "max")])
+        yield from lines.take(pc.subtract(last["line_max"], first)).to_batches()
+        first += len(batch)
 
 
 def _update(city: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take a city's new lines into its state and return the means of the months that they touch."""
-    known = {dt: (tuple(place), value) for dt, value, *place in zip(*state.get, strict=True)} if state.exists else {}
-    touched = set()
+    names, packed = state.get if state.exists else ([], b"")
+    names, parts = [*names], [np.frombuffer(packed, READING)]
     for batch in batches:
-        columns = [batch[name].tolist() for name in ("dt", MEASURE, *PLACE)]
-        for dt, value, *place in zip(*columns, strict=True):
-            if dt not in known or known[dt][0] < tuple(place):
-                known[dt] = (tuple(place), value)
-                touched.add(dt[5:7])
-    state.update(([*known], [value for _, value in known.values()], *([place[i] for place, _ in known.values()] for i in range(3))))
-    months = {month: [value for dt, (_, value) in known.items() if dt[5:7] == month] for month in touched}
-    rows = [(*city, int(month), math.fsum(values) / len(values), len(values)) for month, values in months.items()]
-    if rows:
-        yield pd.DataFrame(rows, columns=MEANS_SCHEMA.names)
+        files, new_names = pd.factorize(batch["file_name"])
+        part = np.empty(len(batch), READING)
+        part["file"] = files + len(names)
+        for name in ("day", "block_start", "line", MEASURE):
+            part[name] = batch[name]
+        names.extend(new_names)
+        parts.append(part)
+    rows = np.concatenate(parts)
+    ordered = sorted(set(names))
+    number = {name: i for i, name in enumerate(ordered)}
+    rows["file"] = np.array([number[name] for name in names], "i4")[rows["file"]]
+    order = np.lexsort([rows[name] for name in ("line", "block_start", "file", "day")])
+    order = order[np.append(np.diff(rows["day"][order]) != 0, True)]
+    rows, is_new = rows[order], order >= len(parts[0])
+    used, rows["file"] = np.unique(rows["file"], return_inverse=True)
+    state.update(([ordered[i] for i in used], rows.tobytes()))
+    month = rows["day"].astype("M8[D]").astype("M8[M]").astype(int) % 12 + 1
+    months = {m: rows[MEASURE][month == m].tolist() for m in np.unique(month[is_new]).tolist()}
+    means = [(*city, m, math.fsum(values) / len(values), len(values)) for m, values in months.items()]
+    if means:
+        yield pd.DataFrame(means, columns=MEANS_SCHEMA.names)
 
 
 def live_monthly_means(
@@ -64,8 +80,9 @@ def live_monthly_means(
     """
     table = KeyedTable(spark, table_path, MEANS_SCHEMA, [*KEYS, "month"])
     lines = typed_lines(positioned_line_stream(spark, input_path, max_files_per_trigger), keep=["file_name", "block_start"])
-    dated = lines.where(month_of("dt").isNotNull()).select(*KEYS, "dt", MEASURE, "file_name", "block_start")
-    last = dated.mapInPandas(_last_lines, T.StructType([*dated.schema.fields, T.StructField("line", T.LongType())]))
+    day = F.unix_date(F.col("dt").try_cast("date")).alias("day")
+    dated = lines.where(month_of("dt").isNotNull()).select(*KEYS, day, MEASURE, "file_name", "block_start")
+    last = dated.mapInArrow(_last_lines, T.StructType([*dated.schema.fields, T.StructField("line", T.LongType())]))
     means = last.groupBy(*KEYS).applyInPandasWithState(_update, MEANS_SCHEMA, STATE, "update", GroupStateTimeout.NoTimeout)
     writer = means.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
     writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start().awaitTermination()

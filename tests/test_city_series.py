@@ -248,3 +248,14 @@ def test_live_means_do_not_depend_on_arrival(spark, workdir):
     with pytest.raises(Exception, match="Malformed"):
         live_monthly_means(spark, arrivals, table, checkpoint)
     assert {tuple(row)[:3]: tuple(row)[3:] for row in spark.read.parquet(f"{table}/snapshots/*2-*").collect()} == expected
+
+
+def test_live_means_keep_32_bytes_for_each_reading_that_counts(spark, workdir):
+    # Made-up readings: each file corrects one of the first, and the last one all of them.
+    for n in range(4):
+        lines = [f"200{year}-01-01,{n}.5,u,A,L,1N,1E" for year in (range(5) if n in (0, 3) else [n])]
+        write_file(f"{workdir}/in", f"{n}.csv", [HEADER, *lines])
+        result = live_monthly_means(spark, f"{workdir}/in", f"{workdir}/table", f"{workdir}/checkpoint")
+    assert [tuple(row) for row in result.collect()] == [("A", "L", 1, 3.5, 5)]
+    state = spark.read.format("statestore").load(f"{workdir}/checkpoint").select("value.groupState.*").collect()
+    assert [(row.file_names, len(row.readings)) for row in state] == [(["3.csv"], 5 * 32)]
